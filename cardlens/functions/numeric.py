@@ -36,6 +36,11 @@ def is_finite(*names: str) -> Column:
     return F.expr(" AND ".join(checks))
 
 
+def is_filled(*names: str) -> Column:
+    """Whether none of the columns is null, in a form that reaches the Parquet scan."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
+
+
 def is_binary(value: ColumnOrName) -> Column:
     """True for 0 and 1; otherwise false, never null."""
     value = as_column(value)

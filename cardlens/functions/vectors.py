@@ -32,11 +32,9 @@ def dot(features: str, direction: Sequence[float]) -> Column:
     return F.expr(" + ".join(terms))
 
 
-def between(start: str, end: str, fraction: str, width: int) -> Column:
+def between(start: str, end: str, fraction: str) -> Column:
     """The vector that lies ``fraction`` of the way from ``start`` to ``end``."""
-    start, end, fraction = quoted(start), quoted(end), quoted(fraction)
-    elements = [f"{start}[{axis}] + {fraction} * ({end}[{axis}] - {start}[{axis}])" for axis in range(width)]
-    return F.expr(f"array({', '.join(elements)})")
+    return F.zip_with(start, end, lambda here, there: here + F.col(fraction) * (there - here))
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -58,15 +56,14 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
 def squared_distance_blocks(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """Squared distances from the left rows to all right rows, for one cache-sized slice of them at a time.
 
-    Each block is a single matrix product, and is low by up to about 1e-14 of the squared norms; equal
-    rows come out as exactly 0. Recompute from the differences wherever exact ties matter.
+    Each block is a single matrix product, and is off by up to about 1e-15 of the squared norms.
+    Recompute from the differences wherever near-zero distances or exact ties matter.
     """
-    shrink = 1 - (left.shape[1] + 2) * np.finfo(float).eps
-    left_norms, right_norms = (shrink * np.einsum("ij,ij->i", side, side) for side in (left, right))
+    left_norms, right_norms = (np.einsum("ij,ij->i", side, side) for side in (left, right))
     lifted_left = np.column_stack([left, left_norms, np.ones(len(left))])
     lifted_right = np.vstack([-2 * right.T, np.ones(len(right)), right_norms])
     step = max(_BLOCK_CELLS // max(len(right), 1), left.shape[1])
     for start in range(0, len(left), step):
         rows = slice(start, min(start + step, len(left)))
         block = lifted_left[rows] @ lifted_right
-        yield rows, np.maximum(block, 0.0, out=block)
+        yield rows, np.abs(block, out=block)

@@ -30,6 +30,7 @@ _WEIGHT = "_weight"
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 500_000
 _DEEPEST_TREE = 30
+_ROUNDS_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
@@ -164,6 +165,7 @@ class Forest:
             maxDepth=self.depth,
             maxBins=self.bins,
             featureSubsetStrategy=str(math.isqrt(len(training.names))),
+            cacheNodeIds=True,
             seed=self.seed,
         )
         weights = _class_weights(training, self.balanced, weights)
@@ -172,12 +174,17 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees under log loss."""
+    """Gradient-boosted trees under log loss.
+
+    Each tree sees a random ``row_share`` of the rows and each split a random ``feature_share`` of the
+    features (Friedman 2002).
+    """
 
     rounds: int = 200
     depth: int = 6
     rate: float = 0.05
     min_leaf_rows: int = 1
+    row_share: float = 1.0
     feature_share: float = 1.0
     balanced: bool = False
     bins: int = 32
@@ -192,9 +199,10 @@ class Boosting:
             maxDepth=self.depth,
             stepSize=self.rate,
             minInstancesPerNode=self.min_leaf_rows,
+            subsamplingRate=self.row_share,
             featureSubsetStrategy=str(math.ceil(self.feature_share * len(training.names))),
             maxBins=self.bins,
-            checkpointInterval=5,
+            checkpointInterval=_ROUNDS_PER_CHECKPOINT,
             seed=self.seed,
         )
         weights = _class_weights(training, self.balanced, weights)

@@ -8,19 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.numeric import ceil_div, ratio_or_zero
 from cardlens.operators.ordering import OrderedRows, best_rows, ordered, with_best_flag
-from cardlens.runtime import lookup_table, materialize
+from cardlens.runtime import collect_bounded, materialize
 
 CURVE_POINTS = 200
 
 # Keeps F1 defined where precision and recall are both 0.
 _F1_FLOOR = 1e-8
 _MONEY = "decimal(27,2)"
+_FOLDS_PER_PASS = 10
 
 
 def class_counts() -> list[Column]:
@@ -46,12 +49,11 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     An inner point is left out if the step to it equals the step from it, since it adds no corner.
     ``point_no`` numbers the group's ``n_points`` points from 0; point 0 has no threshold.
     """
-    step = F.struct("n_positive", "n_negative")
-    is_first = F.col("previous_step").isNull()
-    is_kept = is_first | ~step.eqNullSafe(F.col("next_step"))
+    is_first = F.col("previous_n_positive").isNull()
+    is_kept = is_first | ~F.expr("n_positive <=> next_n_positive AND n_negative <=> next_n_negative")
     counted = (
         _class_steps(scored, by)
-        .with_adjacent("step", step)
+        .with_adjacent("n_positive", "n_negative")
         .with_running_totals(tp=F.col("n_positive"), fp=F.col("n_negative"), kept=is_kept.cast("int"))
         .rows.where(is_kept & (F.col("tp_total") > 0) & (F.col("fp_total") > 0))
     )
@@ -93,7 +95,8 @@ def best_f1_thresholds(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Adds ``precision_rate``, ``recall_rate``, ``fn`` and ``tn``. Groups without a positive are left out.
     """
     precision, recall = _precision(), _share("tp")
-    rated = counts.where(F.col("tp_total") > 0).withColumns(
+    # Lowering a threshold past negatives alone only ever lowers F1.
+    rated = counts.where(F.col("n_positive") > 0).withColumns(
         {
             "f1": 2 * precision * recall / (precision + recall + _F1_FLOOR),
             "precision_rate": precision,
@@ -105,48 +108,46 @@ def best_f1_thresholds(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return best_rows(rated, "f1", "threshold", by)
 
 
-def heldout_f1_thresholds(scored: DataFrame, by: Sequence[str], fold: str = "fold_no") -> DataFrame:
+def heldout_f1_thresholds(scored: DataFrame, by: Sequence[str] = (), fold: str = "fold_no") -> DataFrame:
     """Tune the F1 threshold on all folds but one, and count its hits and misses on the fold left out.
 
-    The ``by`` columns must not be null. Only the distinct scores, not the rows, are repeated per fold.
+    The folds' counts run side by side as columns, so one ordering of the scores serves them all.
     """
     counts = materialize(
-        scored.where(F.col(fold).isNotNull())
-        .groupBy(*by, F.col(fold).alias("home_fold"), F.col("score").alias("threshold"))
-        .agg(*class_counts())
+        scored.where(F.col(fold).isNotNull()).groupBy(*by, fold, F.col("score").alias("threshold")).agg(*class_counts())
     )
-    folds = lookup_table(counts.select(*by, F.col("home_fold").alias(fold)).distinct())
-    held_out = F.col("home_fold") == F.col(fold)
-
-    def summed(name: str, side: Column) -> Column:
-        return F.sum(F.when(side, F.col(name)).otherwise(0))
-
-    sides = (
-        counts.join(folds, list(by))
-        .groupBy(*by, fold, "threshold")
-        .agg(
-            summed("n_positive", ~held_out).alias("n_positive"),
-            summed("n_negative", ~held_out).alias("n_negative"),
-            summed("n_positive", held_out).alias("own_positive"),
-            summed("n_negative", held_out).alias("own_negative"),
-        )
-    )
-    running = _by_descending_threshold(sides, [*by, fold]).with_running_totals(
-        tp=F.col("n_positive"), fp=F.col("n_negative"), hits=F.col("own_positive"), alarms=F.col("own_negative")
-    )
-    candidates = running.rows.where(F.col("n_positive") + F.col("n_negative") > 0)
-    return best_f1_thresholds(candidates, [*by, fold]).select(
+    folds = sorted(row[0] for row in collect_bounded(counts.select(fold).distinct(), "folds"))
+    batches = list(batched(folds, _FOLDS_PER_PASS)) or [(None,)]
+    candidates = reduce(DataFrame.unionByName, [_pooled_counts(counts, by, fold, batch) for batch in batches])
+    return best_f1_thresholds(candidates.where("hits_total + alarms_total > 0"), [*by, fold]).select(
         *by,
         fold,
         "threshold",
         F.col("hits").alias("tp"),
         F.col("alarms").alias("fp"),
-        (F.col("hits_total") - F.col("hits")).alias("fn"),
-        (F.col("alarms_total") - F.col("alarms")).alias("tn"),
-        ratio_or_zero(2 * F.col("hits"), F.col("hits") + F.col("alarms") + F.col("hits_total")).alias("f1"),
+        F.expr("hits_total - hits").alias("fn"),
+        F.expr("alarms_total - alarms").alias("tn"),
+        ratio_or_zero(F.expr("2 * hits"), F.expr("hits + alarms + hits_total")).alias("f1"),
     )
 
 
+def _pooled_counts(counts: DataFrame, by: Sequence[str], fold: str, held_out: Sequence[object]) -> DataFrame:
+    """Per held-out fold, the threshold counts of all other folds, and its own ``hits`` and ``alarms``."""
+    sums = {"tp": F.sum("n_positive"), "fp": F.sum("n_negative")}
+    views = []
+    for index, value in enumerate(held_out):
+        hits, alarms, is_own = f"hits{index}", f"alarms{index}", (F.col(fold) == value).cast("int")
+        sums |= {hits: F.sum(F.col("n_positive") * is_own), alarms: F.sum(F.col("n_negative") * is_own)}
+        fields = [f"step_tp - step_{hits} AS n_positive"]
+        for suffix in ("", "_total"):
+            fields += [f"tp{suffix} - {hits}{suffix} AS tp{suffix}", f"{hits}{suffix} AS hits{suffix}"]
+            fields += [f"fp{suffix} - {alarms}{suffix} AS fp{suffix}", f"{alarms}{suffix} AS alarms{suffix}"]
+        views.append(F.struct(F.lit(value).cast(counts.schema[fold].dataType).alias(fold), *map(F.expr, fields)))
+    steps = counts.groupBy(*by, "threshold").agg(*[summed.alias(f"step_{name}") for name, summed in sums.items()])
+    running = _by_descending_threshold(steps, by).with_running_totals(**{name: F.col(f"step_{name}") for name in sums})
+    return running.rows.where("step_tp > 0").select(*by, "threshold", F.inline(F.array(*views)))
+
+
 def business_impact(scored: DataFrame, review_cost: Decimal, by: Sequence[str] = ()) -> DataFrame:
     """Price every threshold: the positives' ``amount`` caught and missed, against the cost of reviews.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from cardlens.functions.numeric import is_binary, is_finite
 from cardlens.functions.vectors import feature_array
 from cardlens.operators import features
 from cardlens.operators.validation import SCORING_RULES, meets
+from cardlens.runtime import materialize, spread
 
 
 @dataclass(frozen=True)
@@ -19,15 +20,23 @@ class Examples:
     """Views of one raw table.
 
     ``scorable`` holds the key, ``label`` and ``features`` of every row with complete features, whatever
-    its label, and ``usable`` those labelled 0 or 1. ``usable_raw`` and ``set_aside`` divide the unchanged
-    raw rows into the usable ones and the rest.
+    its label. ``usable_raw`` and ``set_aside`` divide the unchanged raw rows into the usable and the rest.
     """
 
+    key: str
     scorable: DataFrame
-    usable: DataFrame
     usable_raw: DataFrame
     set_aside: DataFrame
 
+    @property
+    def usable(self) -> DataFrame:
+        """The scorable rows that are labelled 0 or 1."""
+        return self.scorable.where(is_binary("label"))
+
+    def prepared(self) -> Examples:
+        """The same views, with the features derived once for a job that reads them many times."""
+        return replace(self, scorable=materialize(spread(self.scorable, self.key)))
+
 
 def fraud_examples(authorizations: DataFrame) -> Examples:
     """The 30 fraud features of authorizations with finite values and a non-negative amount and time."""
@@ -47,7 +56,7 @@ def churn_examples(members: DataFrame) -> Examples:
 def credit_examples(applicants: DataFrame) -> Examples:
     """The 31 credit features of applicants for whom all are known."""
     derived = features.with_credit_features(applicants)
-    complete = is_finite(*features.CREDIT_FEATURES)
+    complete = features.has_credit_features()
     return _separate(applicants, derived, complete, "applicant_id", "defaulted", features.CREDIT_FEATURES)
 
 
@@ -57,8 +66,8 @@ def _separate(
     scorable = derived.where(complete).select(key, F.col(label).alias("label"), feature_array(names).alias("features"))
     is_usable = complete & is_binary(label)
     return Examples(
+        key=key,
         scorable=scorable,
-        usable=scorable.where(is_binary("label")),
         usable_raw=derived.where(is_usable).select(*raw.columns),
         set_aside=derived.where(~is_usable).select(*raw.columns),
     )

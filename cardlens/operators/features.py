@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.binning import map_codes
-from cardlens.functions.numeric import is_finite, nan_to_null, total
-from cardlens.functions.vectors import feature_array
+from cardlens.functions.numeric import is_filled, nan_to_null
 from cardlens.operators.ordering import ordered
 from cardlens.runtime import materialize
 from cardlens.sources.tables import BILL_COLUMNS, COMPONENT_COLUMNS, PAYMENT_COLUMNS, STATUS_COLUMNS
@@ -40,7 +39,7 @@ CHURN_ENCODED = {"gender_enc": "gender", "card_type_enc": "card_type"}
 CHURN_DERIVED = ("spend_per_month", "limit_util_amount", "cs_per_year")
 CHURN_FEATURES = (*MEMBER_ATTRIBUTES, *CHURN_ENCODED, *CHURN_DERIVED)
 
-APPLICANT_ATTRIBUTES = ("limit_bal", "sex", "education", "marriage", "age")
+CREDIT_RAW = ("limit_bal", "sex", "education", "marriage", "age", *STATUS_COLUMNS, *BILL_COLUMNS, *PAYMENT_COLUMNS)
 CREDIT_DERIVED = (
     "avg_delay",
     "max_delay",
@@ -51,7 +50,7 @@ CREDIT_DERIVED = (
     "util_rate",
     "payment_trend",
 )
-CREDIT_FEATURES = (*APPLICANT_ATTRIBUTES, *STATUS_COLUMNS, *BILL_COLUMNS, *PAYMENT_COLUMNS, *CREDIT_DERIVED)
+CREDIT_FEATURES = (*CREDIT_RAW, *CREDIT_DERIVED)
 
 _MAX_INLINED_CODES = 256
 
@@ -76,16 +75,16 @@ def with_churn_features(members: DataFrame) -> DataFrame:
 def with_credit_features(applicants: DataFrame) -> DataFrame:
     """Condense the monthly statuses, bills and payments. One missing month makes a summary null."""
 
-    def mean(names: tuple[str, ...]) -> Column:
-        return F.expr(f"({' + '.join(f'double({name})' for name in names)}) / {len(names)}")
+    def summed(term: str, names: tuple[str, ...]) -> Column:
+        return F.expr(" + ".join(term.format(name) for name in names))
 
-    delays = [F.expr(f"IF({name} < 0, 0, {name})") for name in STATUS_COLUMNS]
-    avg_bill, avg_payment = mean(BILL_COLUMNS), mean(PAYMENT_COLUMNS)
+    avg_bill, avg_payment = (summed("double({})", names) / len(names) for names in (BILL_COLUMNS, PAYMENT_COLUMNS))
+    all_months = is_filled(*STATUS_COLUMNS)
     return applicants.withColumns(
         {
-            "avg_delay": total(delay.cast("double") for delay in delays) / len(delays),
-            "max_delay": F.when(is_finite(*STATUS_COLUMNS), F.greatest(*delays)),
-            "n_delayed": total((delay > 0).cast("int") for delay in delays),
+            "avg_delay": F.when(all_months, summed("double(greatest({}, 0))", STATUS_COLUMNS) / len(STATUS_COLUMNS)),
+            "max_delay": F.when(all_months, F.greatest(*STATUS_COLUMNS, F.lit(0))),
+            "n_delayed": summed("double({} > 0)", STATUS_COLUMNS).cast("int"),
             "avg_bill": avg_bill,
             "avg_payment": avg_payment,
             "pay_ratio": F.try_divide(avg_payment, avg_bill + 1),
@@ -95,6 +94,11 @@ def with_credit_features(applicants: DataFrame) -> DataFrame:
     )
 
 
+def has_credit_features() -> Column:
+    """Whether all 31 are known. Only the last three derived ones can be null when the raw ones are not."""
+    return is_filled(*CREDIT_RAW, "pay_ratio", "util_rate", "payment_trend")
+
+
 def with_label_codes(
     df: DataFrame, codes: Mapping[str, str], max_inlined: int = _MAX_INLINED_CODES
 ) -> DataFrame:
@@ -114,8 +118,3 @@ def with_label_codes(
             encoded, code = encoded.join(ranks.select(text, into), text, "left"), F.col(into) - 1
         encoded = encoded.withColumn(into, code.cast("int"))
     return encoded
-
-
-def complete_features(names: tuple[str, ...]) -> Column:
-    """The feature array, or null as a whole if any feature is null, NaN or infinite."""
-    return F.when(is_finite(*names), feature_array(names))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardlens.functions.binning import edges_below
 from cardlens.functions.numeric import clip, is_flagged, ratio_or_zero
 from cardlens.operators.curves import class_counts, threshold_counts
-from cardlens.runtime import lookup_table, materialize
+from cardlens.runtime import join_on_groups, lookup_table, materialize
 
 # Probabilities are kept this far from 0 and 1 before a logarithm is taken: a double's precision.
 _EPSILON = 2.0**-52
@@ -79,8 +79,7 @@ def evaluate_approx(
     settled, unsettled = estimates.where("NOT too_wide").drop("too_wide"), estimates.where("too_wide")
     if unsettled.isEmpty():
         return settled
-    groups = lookup_table(unsettled.select(F.struct(*by).alias("_group")))
-    exact = evaluate(scored.join(groups, F.struct(*by) == F.col("_group"), "left_semi"), by)
+    exact = evaluate(join_on_groups(scored, lookup_table(unsettled.select(*by)), by, "left_semi"), by)
     return settled.unionByName(exact.select(*settled.columns))
 
 

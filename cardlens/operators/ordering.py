@@ -15,20 +15,23 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardlens.functions.draws import DEFAULT_SEED, Draws
-from cardlens.runtime import lookup_table, parallelism
+from cardlens.runtime import join_on_groups, lookup_table, parallelism
 
 DRAW = "_draw"
 
-_BUCKETS_PER_CORE = 8
+_BUCKET = "_bucket"
+_BUCKETS_PER_CORE = 4
 _ROWS_PER_BUCKET = 2_000_000
 _MAX_BUCKET_BITS = 16
 _SAMPLED_ROWS_PER_BUCKET = 16
-_PART = "_part"
 
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows in an order within each ``by`` group. Build one with :func:`ordered` or :func:`shuffled`."""
+    """Rows in an order within each ``by`` group. Build one with :func:`ordered` or :func:`shuffled`.
+
+    Each method reads the rows once, without shuffling them, to total up the buckets.
+    """
 
     frame: DataFrame
     order: tuple[str, ...]
@@ -38,7 +41,7 @@ class OrderedRows:
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns added so far."""
-        return self.frame.drop(_PART, DRAW)
+        return self.frame.drop(_BUCKET, DRAW)
 
     def with_running_totals(self, **values: Column) -> OrderedRows:
         """Add each value's sum up to and including the row as ``name``, and over its group as ``name_total``.
@@ -47,64 +50,71 @@ class OrderedRows:
         """
         so_far = self._within_bucket().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         partial = self.frame.withColumns({name: F.sum(value).over(so_far) for name, value in values.items()})
-        joined = partial.join(self._offsets(values), _PART)
+        offsets = lookup_table(self._offsets(values).drop(*[f"_{name}_within" for name in values]))
+        joined = join_on_groups(partial, offsets, self._part)
         summed = joined.withColumns({name: F.col(name) + F.col(f"_{name}_before") for name in values})
-        helpers = [f"_{name}_{suffix}" for name in values for suffix in ("before", "within")]
-        return replace(self, frame=summed.drop(*helpers))
+        return replace(self, frame=summed.drop(*[f"_{name}_before" for name in values]))
 
     def with_rank(self, name: str = "rank") -> OrderedRows:
         """Number the rows of each group from 1 as ``name``, and count them as ``name_total``."""
         return self.with_running_totals(**{name: F.lit(1)})
 
-    def with_adjacent(self, name: str, value: Column) -> OrderedRows:
-        """Add the neighbouring rows' non-null ``value`` as ``previous_name`` and ``next_name``.
+    def with_adjacent(self, *names: str) -> OrderedRows:
+        """Add the neighbouring rows' values of non-null columns as ``previous_name`` and ``next_name``.
 
         They are null at the two ends of a group. The order must be free of ties.
         """
-        key, within, across = _sort_key(self.order, self.descending), self._within_bucket(), self._across_buckets()
-        ends = self.frame.groupBy(_PART).agg(F.min_by(value, key).alias("first"), F.max_by(value, key).alias("last"))
-        carried = ends.select(
-            _PART, F.lag("last").over(across).alias("_previous"), F.lead("first").over(across).alias("_next")
-        )
-        inside = {f"previous_{name}": F.lag(value).over(within), f"next_{name}": F.lead(value).over(within)}
-        filled = {f"{side}_{name}": F.coalesce(f"{side}_{name}", f"_{side}") for side in ("previous", "next")}
-        joined = self.frame.withColumns(inside).join(carried, _PART)
-        return replace(self, frame=joined.withColumns(filled).drop("_previous", "_next"))
+        key = _sort_key(self.order, self.descending)
+        within, across = self._within_bucket(), self._across_buckets()
+        inside, ends, carried, filled = {}, [], {}, {}
+        for side, shift, facing_end in (("previous", F.lag, F.max_by), ("next", F.lead, F.min_by)):
+            for name in names:
+                added, helper = f"{side}_{name}", f"_{side}_{name}"
+                inside[added] = shift(name).over(within)
+                ends.append(facing_end(name, key).alias(helper))
+                carried[helper] = shift(helper).over(across)
+                filled[added] = F.coalesce(added, helper)
+        carries = lookup_table(self.frame.groupBy(*self._part).agg(*ends).withColumns(carried))
+        joined = join_on_groups(self.frame.withColumns(inside), carries, self._part)
+        return replace(self, frame=joined.withColumns(filled).drop(*carried))
 
     def at_positions(self, positions: Callable[[Column], Column]) -> DataFrame:
         """The order columns at chosen zero-based positions of each group. Ties are allowed.
 
         ``positions`` maps the group size to an array of positions, and may refer to the ``by`` columns.
         The result has the ``by`` and order columns, ``slot`` (the index into that array) and ``n_rows``
-        (the group size). Only the buckets that hold a wanted position are shuffled.
+        (the group size). Only the distinct values of the buckets that hold a wanted position are shuffled.
         """
-        start, size, n_rows = F.col("_n_before"), F.col("_n_within"), F.col("n_total")
-        spans = self._offsets({"n": F.lit(1)}).select("*", *[F.col(_PART)[c].alias(c) for c in self.by])
-        wanted = spans.select("*", F.posexplode(positions(n_rows)).alias("slot", "_position")).where(
-            F.col("_position").between(start, start + size - 1)
+        in_bucket = F.transform(positions(F.col("n_total")), lambda position: position - F.col("_n_before"))
+        wanted = lookup_table(
+            self._offsets({"n": F.lit(1)})
+            .withColumn("_positions", in_bucket)
+            .where(F.exists("_positions", lambda position: (position >= 0) & (position < F.col("_n_within"))))
         )
-        # At most 2**_MAX_BUCKET_BITS integers, however many groups there are.
-        buckets = F.broadcast(wanted.select(_bucket().alias("_wanted")).distinct())
         values = (
-            self.frame.join(buckets, _bucket() == F.col("_wanted"))
-            .groupBy(_PART, *self.order)
+            join_on_groups(self.frame, wanted.select(*self._part), self._part)
+            .groupBy(*self._part, *self.order)
             .agg(F.count("*").alias("_copies"))
             .withColumn("_through", F.sum("_copies").over(self._within_bucket()))
         )
-        end = start + F.col("_through")
         return (
-            values.join(wanted, _PART)
-            .where(F.col("_position").between(end - F.col("_copies"), end - 1))
-            .select(*self.by, *self.order, "slot", n_rows.alias("n_rows"))
+            join_on_groups(values, wanted, self._part)
+            .select("*", F.posexplode("_positions").alias("slot", "_position"))
+            .where("_position >= _through - _copies AND _position < _through")
+            .select(*self.by, *self.order, "slot", F.col("n_total").alias("n_rows"))
         )
 
+    @property
+    def _part(self) -> list[str]:
+        return [_BUCKET, *self.by]
+
     def _within_bucket(self) -> WindowSpec:
         directed = [F.desc(name) if name in self.descending else F.asc(name) for name in self.order]
-        return Window.partitionBy(_PART).orderBy(*directed)
+        return Window.partitionBy(*self._part).orderBy(*directed)
 
     def _across_buckets(self) -> WindowSpec:
         """A window over one row per bucket, so its size is bounded whatever the size of the group."""
-        return Window.partitionBy(*[F.col(_PART)[name] for name in self.by]).orderBy(_bucket())
+        return Window.partitionBy(*self.by).orderBy(_BUCKET)
 
     def _offsets(self, values: Mapping[str, Column]) -> DataFrame:
         """Each value's sum within every bucket, before it, and over its whole group."""
@@ -116,7 +126,7 @@ class OrderedRows:
             sums.append(F.sum(value).alias(within))
             offsets[f"_{name}_before"] = F.coalesce(F.sum(within).over(earlier), F.lit(0))
             offsets[f"{name}_total"] = F.sum(within).over(whole)
-        return self.frame.groupBy(_PART).agg(*sums).withColumns(offsets)
+        return self.frame.groupBy(*self._part).agg(*sums).withColumns(offsets)
 
 
 def ordered(
@@ -128,28 +138,23 @@ def ordered(
     many buckets. They decide only how work is shared, never a result. ``df`` is read several times:
     pass a scan or a materialized frame.
     """
-    key = _sort_key([*by, *order], descending)
-    n_rows = df.count()
-    bits = _bucket_bits(df, n_rows)
-    share = min(1.0, (_SAMPLED_ROWS_PER_BUCKET << bits) / max(n_rows, 1))
-    sample = df.sample(share, seed=DEFAULT_SEED).agg(F.sort_array(F.collect_list(key)).alias("keys"))
-    picked = F.filter("keys", lambda _, index: (index + 1) % _SAMPLED_ROWS_PER_BUCKET == 0)
-    cuts = F.from_json(F.lit(sample.select(F.to_json(picked)).first()[0]), sample.schema["keys"].dataType)
-    binary_search = F.aggregate(
-        F.lit([1 << bit for bit in reversed(range(bits))]),
-        F.lit(0),
-        lambda passed, step: F.when(key > F.get(cuts, passed + step - 1), passed + step).otherwise(passed),
-    )
-    return OrderedRows(_with_part(df, by, binary_search), tuple(order), tuple(by), frozenset(descending))
-
-
-def shuffled(
-    df: DataFrame, key: str, stream: str, by: Sequence[str] = (), seed: int = DEFAULT_SEED
-) -> OrderedRows:
+    keyed = df.withColumn("_key", _sort_key([*by, *order], descending))
+    levels = _search_tree(keyed.select("_key"))
+    # A binary search, one projection per step. A higher-order function would be several times slower.
+    steps, node = [], F.lit(0)
+    for depth, cuts in enumerate(levels):
+        goes_right = F.when(F.col("_key") > F.get(cuts, node), 1).otherwise(0)
+        steps.append((2 * node + goes_right).alias(f"_node{depth}"))
+        node = F.col(f"_node{depth}")
+    bucketed = keyed.select("*", *steps).select(*df.columns, node.alias(_BUCKET))
+    return OrderedRows(bucketed, tuple(order), tuple(by), frozenset(descending))
+
+
+def shuffled(df: DataFrame, key: str, stream: str, by: Sequence[str] = (), seed: int = DEFAULT_SEED) -> OrderedRows:
     """Put each ``by`` group in a random order that depends only on the unique ``key``, stream and seed."""
-    drawn = df.withColumn(DRAW, Draws(key, seed=seed).bits(stream))
-    leading_bits = F.shiftright(DRAW, 64 - _bucket_bits(df))
-    return OrderedRows(_with_part(drawn, by, leading_bits), (DRAW, key), tuple(by))
+    draw = Draws(key, seed=seed).bits(stream)
+    drawn = df.withColumns({DRAW: draw, _BUCKET: F.shiftright(draw, 64 - _bucket_bits(df))})
+    return OrderedRows(drawn, (DRAW, key), tuple(by))
 
 
 def top_rows(df: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
@@ -167,14 +172,14 @@ def best_rows(df: DataFrame, metric: str, tie_break: str, by: Sequence[str] = ()
 
 def with_best_flag(df: DataFrame, metric: str, tie_break: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``is_best``: true on the rows that share the ``tie_break`` of their group's :func:`best_rows`."""
-    winner = F.struct(*by, tie_break).alias("_winner")
-    winners = lookup_table(best_rows(df.select(*by, metric, tie_break), metric, tie_break, by).select(winner))
-    matched = df.join(winners, winner == F.col("_winner"), "left")
-    return matched.withColumn("is_best", F.col("_winner").isNotNull()).drop("_winner")
+    winners = best_rows(df.select(*by, metric, tie_break), metric, tie_break, by)
+    flags = lookup_table(winners.select(*by, tie_break, F.lit(True).alias("is_best")))
+    return join_on_groups(df, flags, [*by, tie_break], "left").fillna(False, ["is_best"])
 
 
 def _sort_key(names: Sequence[str], descending: Collection[str]) -> Column:
-    return F.struct(*[(-F.col(name) if name in descending else F.col(name)).alias(name) for name in names])
+    fields = [-F.col(name) if name in descending else F.col(name) for name in names]
+    return fields[0] if len(fields) == 1 else F.struct(*[field.alias(name) for field, name in zip(fields, names)])
 
 
 def _bucket_bits(df: DataFrame, n_rows: int = 0) -> int:
@@ -182,10 +187,14 @@ def _bucket_bits(df: DataFrame, n_rows: int = 0) -> int:
     return min((buckets - 1).bit_length(), _MAX_BUCKET_BITS)
 
 
-def _with_part(df: DataFrame, by: Sequence[str], bucket: Column) -> DataFrame:
-    """Group and bucket as one struct: it matches null groups, and windows and joins share its shuffle."""
-    return df.withColumn(_PART, F.struct(F.coalesce(bucket, F.lit(0)).alias("_bucket"), *by))
-
-
-def _bucket() -> Column:
-    return F.col(_PART)["_bucket"]
+def _search_tree(keys: DataFrame) -> list[Column]:
+    """Constant arrays of sampled cut points: the median, then the two outer quartiles, and so on."""
+    n_rows = keys.count()
+    bits = _bucket_bits(keys, n_rows)
+    share = min(1.0, (_SAMPLED_ROWS_PER_BUCKET << bits) / max(n_rows, 1))
+    sample = keys.sample(share, seed=DEFAULT_SEED).agg(F.sort_array(F.collect_list("_key")).alias("keys"))
+    levels = [
+        f"to_json(transform(sequence(1L, {2 << depth}, 2), odd -> get(keys, int(odd * size(keys) div {2 << depth}))))"
+        for depth in range(bits)
+    ]
+    return [F.from_json(F.lit(cuts), sample.schema["keys"].dataType) for cuts in sample.selectExpr(*levels).first()]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.binning import edges_below
-from cardlens.functions.numeric import floor_div
+from cardlens.functions.numeric import floor_div, is_filled
 from cardlens.operators.ordering import ordered
 from cardlens.operators.quantiles import stack_columns
 from cardlens.runtime import collect_bounded
@@ -37,18 +37,13 @@ CATEGORIES = {
 }
 
 
-def is_filled(columns: Sequence[str]) -> Column:
-    """Whether none of the columns is null, in a form that reaches the Parquet scan."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
-
-
 def distinct_purchases(deliveries: DataFrame, required: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
     """One row per purchase that has all ``required`` columns, however often it was delivered.
 
     Deliveries of one ``tx_id`` are equal in every column. A batch therefore uses ``distinct``, which needs
     no sort, and a stream remembers nothing but the ids.
     """
-    complete = deliveries.select("tx_id", *required, *optional).where(is_filled(required))
+    complete = deliveries.select("tx_id", *required, *optional).where(is_filled(*required))
     return complete.dropDuplicates(["tx_id"]) if deliveries.isStreaming else complete.distinct()
 
 

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from cardlens.functions.numeric import sql_double
 from cardlens.sources.documents import read_json, write_json
 
+# Spelling out a longer vector makes a generated method too large for the JVM to compile.
+_MAX_UNROLLED = 8
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -52,8 +55,11 @@ class Scaling:
 
     def scaled(self) -> Column:
         """The standardised ``features`` array."""
-        elements = self.expressions([f"features[{axis}]" for axis in range(len(self.names))])
-        return F.expr(f"array({', '.join(elements)})")
+        if len(self.names) <= _MAX_UNROLLED:
+            elements = self.expressions([f"features[{axis}]" for axis in range(len(self.names))])
+            return F.expr(f"array({', '.join(elements)})")
+        means, deviations = (", ".join(map(sql_double, values)) for values in (self.means, self.deviations))
+        return F.expr(f"transform(features, (x, axis) -> (x - array({means})[axis]) / array({deviations})[axis])")
 
     def apply(self, examples: DataFrame) -> DataFrame:
         """Replace ``features`` by their standardised values."""

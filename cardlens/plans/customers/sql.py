@@ -38,6 +38,7 @@ _SPEND = {
     **{name: f"coalesce(sum(amount) FILTER (category = '{text}'), 0)" for name, text in CATEGORIES.items()},
     "unlisted": f"coalesce(sum(amount) FILTER (category IS NULL OR category NOT IN {tuple(CATEGORIES.values())}), 0)",
 }
+_SHARES = ", ".join(f"{spend} / nullif(sum(amount), 0) AS pct_{name}" for name, spend in _SPEND.items())
 
 _SEGMENTED = f"""{PURCHASES},
 customers AS (
@@ -90,9 +91,7 @@ FROM counted GROUP BY customer_id
 
 RFM_CATEGORY_SHARES = f"""
 WITH {PURCHASES}
-SELECT customer_id, {RFM_VALUES},
-    {", ".join(f"{spend} / nullif(sum(amount), 0) AS pct_{name}" for name, spend in _SPEND.items())}
-FROM counted GROUP BY customer_id
+SELECT customer_id, {RFM_VALUES}, {_SHARES} FROM counted GROUP BY customer_id
 """
 
 RFM_SCORES = f"WITH {CUSTOMERS}, {GRADED} SELECT * FROM graded"
@@ -123,4 +122,10 @@ WITH {_SEGMENTED}
 SELECT customer_id, segment_no, distance, rfm_score, segment_name FROM segmented JOIN profiles USING (segment_no)
 """
 
+SEGMENT_CATEGORY_MIX = f"""
+WITH {_SEGMENTED}
+SELECT segment_no, sum(amount) AS monetary, {_SHARES}
+FROM counted JOIN segmented USING (customer_id) GROUP BY segment_no
+"""
+
 SEGMENT_PROFILE = f"WITH {_SEGMENTED} SELECT * FROM profiles"

@@ -71,6 +71,16 @@ def platt_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def platt_calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what Platt scaling does to each model: its ten calibration bins at ``stage`` before and after."""
+    scored = read_usable_scores(spark, data_dir)
+    after = calibrated("score", F.col("slope"), F.col("intercept")).alias("after")
+    both = scored.join(fit_platt(scored, MODEL), list(MODEL)).unpivot(
+        [*MODEL, "label"], [F.col("score").alias("before"), after], "stage", "score"
+    )
+    return metrics.calibration_curve(both, [*MODEL, "stage"])
+
+
 def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the alert threshold with the best F1 for every model."""
     best = curves.best_f1_thresholds(_counts(spark, data_dir), MODEL)

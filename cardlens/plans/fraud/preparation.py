@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.functions.numeric import is_binary, is_finite
+from cardlens.functions.vectors import feature_array
 from cardlens.operators.examples import fraud_examples
-from cardlens.operators.features import FRAUD_DERIVED, FRAUD_FEATURES, complete_features, with_fraud_features
+from cardlens.operators.features import FRAUD_DERIVED, FRAUD_FEATURES, with_fraud_features
 from cardlens.operators.neighbours import nearest_neighbours
 from cardlens.operators.ordering import ordered
 from cardlens.operators.resampling import adasyn, labelled_neighbours, smote
@@ -25,7 +26,8 @@ SAMPLING_RATIO = Fraction(1, 10)
 def fraud_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud models' 30 features for every authorization."""
     derived = with_fraud_features(AUTHORIZATIONS.read(spark, data_dir))
-    return derived.select("auth_id", *FRAUD_DERIVED, complete_features(FRAUD_FEATURES).alias("features"))
+    features = F.when(is_finite(*FRAUD_FEATURES), feature_array(FRAUD_FEATURES))
+    return derived.select("auth_id", *FRAUD_DERIVED, features.alias("features"))
 
 
 def fraud_standardized_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -100,5 +102,5 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _standardised(spark: SparkSession, data_dir: str) -> DataFrame:
-    usable = fraud_examples(AUTHORIZATIONS.read(spark, data_dir)).usable
+    usable = fraud_examples(AUTHORIZATIONS.read(spark, data_dir)).prepared().usable
     return Scaling.fit(usable, FRAUD_FEATURES).apply(usable)

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_COLLECTED_ROWS = 100_000
-MAX_BROADCAST_ROWS = 50_000
+MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
 MAX_CONCURRENT_CALLS = 8
 
@@ -94,6 +94,13 @@ def lookup_table(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame
     return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
 
 
+def join_on_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join in which null matches null, as it does in ``groupBy``. The keys appear once."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A frame of a few literal rows, built without starting Python workers."""
     struct = StructType.fromDDL(schema)
