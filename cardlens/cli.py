@@ -80,7 +80,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("cardlens").getOrCreate()
+    """A session that discards each checkpoint it made once no frame refers to it any more."""
+    builder = SparkSession.builder.appName("cardlens")
+    return builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
 
 
 def _list(_: argparse.Namespace) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.numeric import quoted, sql_double
 
-_BLOCK_CELLS = 1 << 16
+_BLOCK_CELLS = 1 << 17
 
 
 def feature_array(names: Sequence[str]) -> Column:

@@ -27,7 +27,8 @@ from cardlens.runtime import materialize, new_work_folder, parallelism
 
 _VECTOR = "_vector"
 _WEIGHT = "_weight"
-_MIN_ROWS_PER_TASK = 10_000
+_MIN_ROWS_PER_TASK = 2_500
+_MIN_ROWS_PER_SHORT_TASK = 20_000
 _MAX_ROWS_PER_TASK = 500_000
 _DEEPEST_TREE = 30
 _ROUNDS_PER_CHECKPOINT = 5
@@ -62,6 +63,10 @@ class TrainingSet:
         subset = self.examples.where(condition)
         return replace(self, examples=subset, counts=ClassCounts.of(subset))
 
+    def for_short_passes(self) -> DataFrame:
+        """The examples in fewer partitions, if a pass would otherwise consist mostly of starting tasks."""
+        return self.examples.coalesce(self.counts.n_rows // _MIN_ROWS_PER_SHORT_TASK + 1)
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -138,8 +143,9 @@ class Logistic:
             maxIter=self.max_iterations,
             tol=self.tolerance,
         )
-        examples = scaling.apply(training.examples) if scaling else training.examples
-        return Classifier(learner.fit(_instances(examples, weights)), training.names, scaling)
+        examples = training.for_short_passes()
+        model = learner.fit(_instances(scaling.apply(examples) if scaling else examples, weights))
+        return Classifier(model, training.names, scaling)
 
 
 @dataclass(frozen=True)
@@ -206,12 +212,17 @@ class Boosting:
             seed=self.seed,
         )
         weights = _class_weights(training, self.balanced, weights)
-        return Classifier(learner.fit(_instances(training.examples, weights)), training.names)
+        return Classifier(learner.fit(_instances(training.for_short_passes(), weights)), training.names)
 
 
 Learner = Logistic | Forest | Boosting
 
 
+def slowest_first(learner: Learner) -> bool:
+    """A sort key for fits that queue for their turn: boosting takes longest by far, so it should start first."""
+    return not isinstance(learner, Boosting)
+
+
 def export_trees(spark: SparkSession, classifier: Classifier) -> TreeEnsemble:
     """A fitted forest or boosted model as a :class:`TreeEnsemble` of probabilities or of log-odds.
 

@@ -40,11 +40,9 @@ CATEGORIES = {
 def distinct_purchases(deliveries: DataFrame, required: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
     """One row per purchase that has all ``required`` columns, however often it was delivered.
 
-    Deliveries of one ``tx_id`` are equal in every column. A batch therefore uses ``distinct``, which needs
-    no sort, and a stream remembers nothing but the ids.
+    Deliveries of one ``tx_id`` are equal in every column, so ``distinct``, which needs no sort, is enough.
     """
-    complete = deliveries.select("tx_id", *required, *optional).where(is_filled(*required))
-    return complete.dropDuplicates(["tx_id"]) if deliveries.isStreaming else complete.distinct()
+    return deliveries.select("tx_id", *required, *optional).where(is_filled(*required)).distinct()
 
 
 def customer_purchases(deliveries: DataFrame, *optional: str) -> DataFrame:

@@ -6,15 +6,35 @@ still count, so every ``tx_id`` is remembered.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.operators.rfm import activity_aggregates, customer_purchases, distinct_purchases, recency
+from cardlens.functions.numeric import is_filled
+from cardlens.operators.rfm import CUSTOMER_PURCHASE, activity_aggregates, recency
 from cardlens.runtime import new_work_folder
 from cardlens.sources.tables import TRANSACTIONS
 from cardlens.streaming.sinks import upsert_stream
 
 
+def first_deliveries(deliveries: DataFrame, required: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
+    """The first delivery in a stream of each purchase that has all ``required`` columns.
+
+    Streaming deduplication has no partial step, so a purchase delivered millions of times would send every
+    copy to one task. Copies are therefore first dropped within each Arrow batch, where they lie.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["tx_id"], return_index=True)[1])
+
+    complete = deliveries.select("tx_id", *required, *optional).where(is_filled(*required))
+    return complete.mapInArrow(drop_nearby_copies, complete.schema).dropDuplicates(["tx_id"])
+
+
 def stream_rfm_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -22,7 +42,7 @@ def stream_rfm_upsert(
 
     Recency changes daily without any purchase, so it is derived on reading rather than stored.
     """
-    purchases = customer_purchases(TRANSACTIONS.read_stream(spark, data_dir))
+    purchases = first_deliveries(TRANSACTIONS.read_stream(spark, data_dir), CUSTOMER_PURCHASE)
     activity = purchases.groupBy("customer_id").agg(*activity_aggregates())
     stored = upsert_stream(activity, output or new_work_folder(spark, "rfm"), ["customer_id"], every)
     return stored.select("customer_id", "last_date", recency(), "frequency", "monetary")
@@ -34,7 +54,7 @@ def stream_daily_category_spend(
     """Keep spend per day of purchase and category current, correcting past days as bookings come in."""
     keys = ["tx_date", "category"]
     daily = (
-        distinct_purchases(TRANSACTIONS.read_stream(spark, data_dir), ["amount", "tx_date"], ["category"])
+        first_deliveries(TRANSACTIONS.read_stream(spark, data_dir), ["amount", "tx_date"], ["category"])
         .groupBy(*keys)
         .agg(F.count("*").alias("n_transactions"), F.sum("amount").alias("total_amount"))
         .withColumn("mean_amount", F.col("total_amount") / F.col("n_transactions"))

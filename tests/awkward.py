@@ -50,7 +50,7 @@ def transactions(dice):
     refunded = [{**rows[0], "tx_id": 900 + sign, "customer_id": "even", "amount": 50.0 * sign} for sign in (1, -1)]
     regular = {**rows[0], "amount": 500_000.0, "tx_date": date(2024, 12, 10)}
     frequent = [{**regular, "tx_id": 1000 + no, "customer_id": f"C{50 + no % 3 // 2:03d}"} for no in range(45)]
-    dormant = [{**regular, "tx_id": no, "customer_id": f"C{no - 1940:03d}", "tx_date": date(2024, 6, 1)} for no in (2000, 2001)]
+    dormant = [{**regular, "tx_id": -no, "customer_id": f"C{no:03d}", "tx_date": date(2024, 6, 1)} for no in (60, 61)]
     return rows + refunded + frequent + dormant + rows[:20] + [rows[3]] * 50
 
 

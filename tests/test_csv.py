@@ -11,7 +11,8 @@ def line(v1="1", amount="9.5", time="60", label="0"):
     return ",".join([v1, *["2"] * 27, amount, time, label])
 
 
-NOT_NUMBERS = ["", "NaN", "Infinity", "1e999", "-1e999", "1.5d", "0x1p3", "1 2", '1"2', "1e", ".", "+", "٣", "\t1", "1\x85"]
+NOT_NUMBERS = ["", "NaN", "Infinity", "1e999", "-1e999", "1.5d", "0x1p3", "1 2", '1"2', "1e", ".", "+"]
+NOT_NUMBERS += ["\N{ARABIC-INDIC DIGIT THREE}", "\t1", "1\N{NEXT LINE}"]
 STATUSES = {
     "": "skipped",
     ' ""\r': "skipped",
@@ -32,6 +33,10 @@ STATUSES = {
 }
 
 
+def amounts(parsed):
+    return sorted(accepted_rows(parsed).select("amount", "file_name").collect())
+
+
 def test_each_line_gets_the_first_status_that_applies(spark):
     lines = local_frame(spark, [(text, text) for text in STATUSES], "file_name string, raw_line string")
     parsed = parse_lines(lines.repartition(2))
@@ -47,13 +52,13 @@ def test_loading_a_file_again_replaces_its_rows_and_its_quarantine(spark, tmp_pa
     (first / odd_name).write_text("\r\n".join([HEADER, line(), line(), "cut,off"]), newline="")
     (first / "other.csv").write_text("\n".join([HEADER, line(amount="1"), ""]))
     loaded = ingest_folder(spark, str(first), table)
-    assert sorted(accepted_rows(loaded).select("amount", "file_name").collect()) == [(1, "other.csv"), *[(9.5, odd_name)] * 2]
+    assert amounts(loaded) == [(1, "other.csv"), (9.5, odd_name), (9.5, odd_name)]
     assert quarantined_lines(loaded).collect() == [(odd_name, "cut,off", "field_count")]
     assert loaded.count() == 6
 
     (second / odd_name).write_text("\n".join([HEADER, line(amount="3")]))
     reloaded = ingest_folder(spark, str(second), table)
-    assert sorted(accepted_rows(reloaded).select("amount", "file_name").collect()) == [(1, "other.csv"), (3, odd_name)]
+    assert amounts(reloaded) == [(1, "other.csv"), (3, odd_name)]
     assert quarantined_lines(reloaded).count() == 0
 
 

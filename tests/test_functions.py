@@ -60,7 +60,8 @@ def test_hour_of_day_folds_days_and_negative_times(spark):
 
 def test_churn_ratios(spark):
     schema = "tenure int, credit_limit long, monthly_spend long, utilization_rate double, cs_contacts int"
-    usual, odd = with_churn_features(local_frame(spark, [(3, 1000, 480, 0.25, 7), (-1, 1, 1, math.nan, None)], schema)).collect()
+    members = local_frame(spark, [(3, 1000, 480, 0.25, 7), (-1, 1, 1, math.nan, None)], schema)
+    usual, odd = with_churn_features(members).collect()
     assert usual[-3:] == pytest.approx((120.0, 250.0, 20.0))
     assert odd[-3:] == (None, None, None)
 

@@ -60,7 +60,8 @@ def test_forest_keeps_probabilities_that_never_reach_one_half(spark):
 def test_exported_trees_score_like_the_fitted_model(spark, noise, learner):
     classifier = learner.fit(noise)
     output = model_output(export_trees(spark, classifier))
-    both = classifier.score(noise.examples).select("score", sigmoid(output) if isinstance(learner, Boosting) else output)
+    probability = sigmoid(output) if isinstance(learner, Boosting) else output
+    both = classifier.score(noise.examples).select("score", probability)
     assert np.ptp(both.collect(), axis=1).max() < 1e-12
 
 
@@ -75,7 +76,10 @@ def test_out_of_fold_scores_come_from_models_that_never_saw_the_row(noise):
 
 def test_early_stopping_cuts_back_a_model_that_only_gets_worse(spark):
     contradictory = spark.range(200).selectExpr(
-        "id", "int(id % 2 + 1) AS fold_no", "int((id + id div 2) % 2) AS label", "array(double(id div 2 % 2)) AS features"
+        "id",
+        "int(id % 2 + 1) AS fold_no",
+        "int((id + id div 2) % 2) AS label",
+        "array(double(id div 2 % 2)) AS features",
     )
     training = TrainingSet.of(contradictory, ["id"], ["x"])
     scored = early_stopped_fold_scores(training, Boosting(rounds=6, depth=1), folds=2, patience=2).toPandas()

@@ -6,7 +6,13 @@ from fractions import Fraction
 
 import pytest
 
-from cardlens.operators.sampling import sample_rows, with_random_folds, with_random_row_number, with_split_name, with_test_flag
+from cardlens.operators.sampling import (
+    sample_rows,
+    with_random_folds,
+    with_random_row_number,
+    with_split_name,
+    with_test_flag,
+)
 from cardlens.plans.churn.models import churn_stratified_folds
 from cardlens.plans.fraud.preparation import fraud_shuffled_rows, fraud_stratified_split
 

@@ -116,6 +116,6 @@ def test_every_alert_gets_its_three_strongest_reasons(spark, small_dir):
         if row.auth_id in alerts
         for number, axis in enumerate(np.argsort(row.contributions)[:-4:-1], start=1)
     }
-    reasons = fraud_alert_reasons(spark, small_dir).collect()
+    reasons = fraud_alert_reasons(spark, small_dir).drop("score").collect()
     assert alerts
-    assert {(r.auth_id, r.reason_no, r.feature, r.feature_value): r.contribution for r in reasons} == pytest.approx(expected)
+    assert {reason[:-1]: reason.contribution for reason in reasons} == pytest.approx(expected)
