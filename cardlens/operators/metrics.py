@@ -98,6 +98,11 @@ def fold_aucs(scored: DataFrame, by: Sequence[str] = (), fold: str = "fold_no")
     )
 
 
+def brier_score() -> Column:
+    """An aggregate for the mean squared error of the scores alone, where no ranking figure is wanted."""
+    return F.avg((F.col("score") - F.col("label")) ** 2).alias("brier")
+
+
 def confusion_cells(threshold: Column | float = 0.5) -> list[Column]:
     """Aggregates that count ``tp``, ``fp``, ``fn`` and ``tn``. Rows with a null score or label are in none."""
     flagged, positive = is_flagged("score", threshold), F.col("label") == 1

@@ -20,7 +20,7 @@ from cardlens.runtime import join_on_groups, lookup_table, parallelism
 DRAW = "_draw"
 
 _BUCKET = "_bucket"
-_BUCKETS_PER_CORE = 4
+_BUCKETS_PER_TASK = 4
 _ROWS_PER_BUCKET = 2_000_000
 _MAX_BUCKET_BITS = 16
 _SAMPLED_ROWS_PER_BUCKET = 16
@@ -158,7 +158,10 @@ def shuffled(df: DataFrame, key: str, stream: str, by: Sequence[str] = (), seed:
 
 
 def top_rows(df: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
-    """The first ``count`` rows in the given order, numbered from 1 as ``place``."""
+    """The first ``count`` rows in the given order, numbered from 1 as ``place``.
+
+    Each task keeps only its own best ``count`` rows, and the window sees no more than that.
+    """
     place = F.row_number().over(Window.orderBy(*order))
     return df.orderBy(*order).limit(count).select(place.alias("place"), "*")
 
@@ -183,7 +186,8 @@ def _sort_key(names: Sequence[str], descending: Collection[str]) -> Column:
 
 
 def _bucket_bits(df: DataFrame, n_rows: int = 0) -> int:
-    buckets = max(_BUCKETS_PER_CORE * parallelism(df), n_rows // _ROWS_PER_BUCKET)
+    tasks = max(parallelism(df), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(_BUCKETS_PER_TASK * tasks, n_rows // _ROWS_PER_BUCKET)
     return min((buckets - 1).bit_length(), _MAX_BUCKET_BITS)
 
 

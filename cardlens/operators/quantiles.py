@@ -6,14 +6,15 @@ interpolate. These operators fetch the two order statistics around each quantile
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cardlens.functions.binning import band_number
-from cardlens.functions.numeric import ceil_div, floor_div, is_finite
+from cardlens.functions.binning import band_number, edges_below
+from cardlens.functions.numeric import ceil_div, floor_div, is_finite, total
 from cardlens.functions.vectors import feature_array
 from cardlens.operators.ordering import ordered
 from cardlens.runtime import collect_bounded, local_frame
@@ -72,11 +73,42 @@ def quantile_edges(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str
     return edges
 
 
-def with_quantile_bin(df: DataFrame, value: str, bins: int, into: str = "bin_no") -> DataFrame:
-    """Add the number, from 1, of the row's quantile bin. Bins that ties make equal are merged."""
+def with_quantile_bin(df: DataFrame, value: str, bins: int, merge_ties: bool = True) -> DataFrame:
+    """Add ``bin_no``, from 1. Bins whose edges tie are merged or, with ``merge_ties`` off, an error."""
     edges = quantile_edges(df, [value], bins).get(value)
+    if edges and not merge_ties and len(set(edges)) <= bins:
+        raise ValueError(f"{value} has too many equal values for {bins} bins; bin it by rank instead")
     number = band_number(value, edges, include_lowest=True) if edges else F.lit(None)
-    return df.withColumn(into, number.cast("int"))
+    return df.withColumn("bin_no", number.cast("int"))
+
+
+@dataclass(frozen=True)
+class RankCuts:
+    """Where the ranking of each column, ties by ``key``, passes from one equally full bin to the next."""
+
+    key: str
+    last_rows: Mapping[str, Sequence[Row]]
+
+    @classmethod
+    def fit(cls, df: DataFrame, columns: Sequence[str], key: str, bins: int) -> RankCuts:
+        """Look up the last row of every bin but the highest. ``df`` is read several times but never sorted."""
+
+        def positions(n_rows: Column) -> Column:
+            return F.array(*[floor_div((n_rows - 1) * step, bins) for step in range(1, bins)])
+
+        ranking = ordered(stack_columns(df, columns, keep=[key]), ["value", key], by=["column_no"])
+        found = collect_bounded(ranking.at_positions(positions), "bin boundaries", len(columns) * bins)
+        return cls(key, {name: [row for row in found if row.column_no == no] for no, name in enumerate(columns)})
+
+    def by_rank(self, name: str) -> Column:
+        """The row's bin from 1 by its rank, so that equal values can fall in different bins."""
+        value, key = F.col(name), F.col(self.key)
+        passed = [(value > row.value) | ((value == row.value) & (key > row[self.key])) for row in self.last_rows[name]]
+        return 1 + total(condition.cast("int") for condition in passed)
+
+    def by_value(self, name: str) -> Column:
+        """One more than the number of inner quantiles below a fitted row's value; equal values share a bin."""
+        return 1 + edges_below(name, [row.value for row in self.last_rows[name]])
 
 
 def describe(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:

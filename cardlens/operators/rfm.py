@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.binning import edges_below
-from cardlens.functions.numeric import floor_div, is_filled
+from cardlens.functions.numeric import is_filled
 from cardlens.operators.ordering import ordered
-from cardlens.operators.quantiles import stack_columns
-from cardlens.runtime import collect_bounded
+from cardlens.operators.quantiles import RankCuts
 
 AS_OF = date(2025, 1, 1)
 RFM_COLUMNS = ("recency", "frequency", "monetary")
@@ -110,25 +109,10 @@ def with_rfm_scores(customers: DataFrame) -> DataFrame:
     """Grade each customer from 1 to 5 on each RFM value, 5 being best, and add the sum as ``rfm_score``.
 
     Recency is graded by its quintiles, so equal recencies get equal grades. Frequency and monetary value
-    are graded by rank, ties by ``customer_id``, so their grades are equally full. Only the twelve
-    boundary customers are looked up; ``customers`` is read several times but never sorted.
+    are graded by rank, ties by ``customer_id``, so their grades are equally full.
     """
-
-    def last_of_each_grade(n_customers: Column) -> Column:
-        return F.array(*[floor_div((n_customers - 1) * grade, GRADES) for grade in range(1, GRADES)])
-
-    values = stack_columns(customers, RFM_COLUMNS, keep=["customer_id"])
-    found = ordered(values, ["value", "customer_id"], by=["column_no"]).at_positions(last_of_each_grade)
-    boundaries = collect_bounded(found, "grade boundaries", len(RFM_COLUMNS) * GRADES)
-
-    def passed(name: str) -> Column:
-        own = [row for row in boundaries if RFM_COLUMNS[row.column_no] == name]
-        if name == "recency":
-            return edges_below(name, [row.value for row in own])
-        ranked = F.struct(F.col(name).cast("double"), "customer_id")
-        return edges_below(ranked, [F.struct(F.lit(row.value), F.lit(row.customer_id)) for row in own])
-
-    return _with_grades(customers, *map(passed, RFM_COLUMNS))
+    cuts = RankCuts.fit(customers, RFM_COLUMNS, "customer_id", GRADES)
+    return _with_grades(customers, cuts.by_value("recency"), cuts.by_rank("frequency"), cuts.by_rank("monetary"))
 
 
 def with_approx_rfm_scores(customers: DataFrame, rank_error: float = 1e-3) -> DataFrame:
@@ -136,7 +120,7 @@ def with_approx_rfm_scores(customers: DataFrame, rank_error: float = 1e-3) -> Da
     levels = [grade / GRADES for grade in range(1, GRADES)]
     sketches = [F.percentile_approx(name, levels, round(1 / rank_error)).alias(name) for name in RFM_COLUMNS]
     cuts = customers.agg(*sketches).first()
-    return _with_grades(customers, *[edges_below(name, cuts[name] or []) for name in RFM_COLUMNS])
+    return _with_grades(customers, *[1 + edges_below(name, cuts[name] or []) for name in RFM_COLUMNS])
 
 
 def spend_ranking(customers: DataFrame) -> DataFrame:
@@ -155,7 +139,8 @@ def spend_ranking(customers: DataFrame) -> DataFrame:
     )
 
 
-def _with_grades(customers: DataFrame, staler: Column, busier: Column, richer: Column) -> DataFrame:
-    """Turn the number of boundaries that each value has passed into grades."""
-    graded = customers.withColumns({"r_score": GRADES - staler, "f_score": 1 + busier, "m_score": 1 + richer})
+def _with_grades(customers: DataFrame, recency_bin: Column, frequency_bin: Column, monetary_bin: Column) -> DataFrame:
+    graded = customers.withColumns(
+        {"r_score": GRADES + 1 - recency_bin, "f_score": frequency_bin, "m_score": monetary_bin}
+    )
     return graded.withColumn("rfm_score", F.col("r_score") + F.col("f_score") + F.col("m_score"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from cardlens.functions.numeric import is_binary, is_finite
 from cardlens.functions.vectors import feature_array
 from cardlens.operators.examples import fraud_examples
 from cardlens.operators.features import FRAUD_DERIVED, FRAUD_FEATURES, with_fraud_features
+from cardlens.operators.imbalance import SAMPLING_RATIO
 from cardlens.operators.neighbours import nearest_neighbours
 from cardlens.operators.ordering import ordered
 from cardlens.operators.resampling import adasyn, labelled_neighbours, smote
@@ -20,8 +19,6 @@ from cardlens.operators.weighting import ClassCounts
 from cardlens.runtime import materialize, new_work_folder
 from cardlens.sources.tables import AUTHORIZATIONS
 
-SAMPLING_RATIO = Fraction(1, 10)
-
 
 def fraud_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud models' 30 features for every authorization."""

@@ -75,7 +75,8 @@ def spread(df: DataFrame, *key: str) -> DataFrame:
     A table with at least one file per core is already spread and is left where it lies.
     """
     cores = parallelism(df)
-    return df if len(df.inputFiles()) >= cores else df.repartition(cores, *key)
+    # ``DataFrame.inputFiles`` would fetch the names from the JVM one by one, just to count them.
+    return df if len(df._jdf.inputFiles()) >= cores else df.repartition(cores, *key)
 
 
 def collect_bounded(df: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROWS) -> list[Row]:

@@ -5,12 +5,13 @@ A data folder holds each table as ``<name>.parquet``, either one file or a folde
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardlens.sources.documents import exists
+
 # Month 1 is the latest.
 MONTHS = range(1, 7)
 STATUS_COLUMNS = tuple(f"pay_{month}" for month in MONTHS)
@@ -57,8 +58,10 @@ class Table:
 
     def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int = 10_000) -> DataFrame:
         """The table's present and future files as a stream under the declared schema."""
+        if not exists(spark, self.path(data_dir)):
+            raise FileNotFoundError(self.path(data_dir))
         # A file stream insists on a folder unless its path is a pattern; as a pattern, one file works too.
-        pattern = re.sub(r"t$", "[t]", self.path(data_dir))
+        pattern = self.path(data_dir).removesuffix(".parquet") + ".{parquet}"
         return spark.readStream.schema(self.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.operators.metrics import confusion_cells
+from cardlens.operators.metrics import brier_score, confusion_cells
 from cardlens.runtime import new_work_folder
 from cardlens.sources.score_log import MODEL, is_usable
 from cardlens.sources.tables import SCORE_LOG
@@ -28,7 +28,7 @@ def stream_model_monitor(
             F.count("*").alias("n_rows"),
             F.count_if(F.col("label").isNull()).alias("n_unusable"),
             *confusion_cells(),
-            F.avg((F.col("score") - F.col("label")) ** 2).alias("brier"),
+            brier_score(),
         )
     )
     return upsert_stream(daily, output or new_work_folder(spark, "model-monitor"), keys, every)

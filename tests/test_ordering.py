@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from cardlens.operators.evidence import woe_table
 from cardlens.operators.ordering import best_rows, ordered, top_rows, with_best_flag
 from cardlens.operators.profiling import histogram
-from cardlens.operators.quantiles import describe, describe_columns_approx, quantile_edges, quantiles, with_quantile_bin
+from cardlens.operators.quantiles import (
+    RankCuts,
+    describe,
+    describe_columns_approx,
+    quantile_edges,
+    quantiles,
+    with_quantile_bin,
+)
 from cardlens.runtime import local_frame
 
 
@@ -83,6 +90,15 @@ def test_tied_quantile_edges_are_merged(spark):
     rows = local_frame(spark, [(x, 7, None) for x in (1, 1, 1, 1, 2, 3)], "x int, constant int, absent int")
     assert quantile_edges(rows, rows.columns, 4) == {"x": [1, 1.75, 3], "constant": [7, 7]}
     assert [row.bin_no for row in with_quantile_bin(rows, "x", 4).collect()] == [1, 1, 1, 1, 2, 2]
+    with pytest.raises(ValueError, match="too many equal values"):
+        with_quantile_bin(rows, "x", 4, merge_ties=False)
+
+
+@pytest.mark.parametrize("expected", [[1], [1, 5], [1, 1, 2, 3, 4, 5, 5]])
+def test_rank_bins_split_ties_by_key_unlike_ntile(spark, expected):
+    rows = spark.range(len(expected)).withColumn("x", F.lit(3))
+    cuts = RankCuts.fit(rows, ["x"], "id", 5)
+    assert rows.select(cuts.by_rank("x"), cuts.by_value("x")).collect() == [(number, 1) for number in expected]
 
 
 def test_evidence_of_one_sided_bins(spark):

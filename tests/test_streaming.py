@@ -59,6 +59,11 @@ def test_a_batch_that_was_stored_but_not_acknowledged_is_not_doubled(spark, tmp_
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_mistyped_input_folder_is_an_error_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        stream_model_monitor(spark, str(tmp_path / "nowhere"))
+
+
 def test_unscorable_authorizations_are_quarantined(spark, awkward_dir, tmp_path):
     scored = stream_fraud_scoring(spark, awkward_dir, str(tmp_path))
     quarantined = spark.read.parquet(str(tmp_path / "table")).where("status = 'quarantined'").collect()
