@@ -42,6 +42,10 @@ class TrainingSet:
     names: tuple[str, ...]
     counts: ClassCounts
 
+    def __post_init__(self) -> None:
+        if not self.counts.n_rows:
+            raise ValueError("there are no usable rows to train on")
+
     @classmethod
     def of(cls, examples: DataFrame, key: Sequence[str], names: Sequence[str]) -> TrainingSet:
         """Checkpoint the examples in key order, in partitions sized by their number.
@@ -50,11 +54,9 @@ class TrainingSet:
         The checkpoint also keeps the upstream plan out of every one of a fit's thousands of tasks.
         """
         counts = ClassCounts.of(examples)
-        if not counts.n_rows:
-            raise ValueError("there are no usable rows to train on")
         tasks = max(
             min(parallelism(examples), math.ceil(counts.n_rows / _MIN_ROWS_PER_TASK)),
-            math.ceil(counts.n_rows / _MAX_ROWS_PER_TASK),
+            counts.n_rows // _MAX_ROWS_PER_TASK + 1,
         )
         return cls(materialize(examples.repartition(tasks, *key).sortWithinPartitions(*key)), tuple(names), counts)
 
@@ -224,7 +226,7 @@ def slowest_first(learner: Learner) -> bool:
 
 
 def export_trees(spark: SparkSession, classifier: Classifier) -> TreeEnsemble:
-    """A fitted forest or boosted model as a :class:`TreeEnsemble` of probabilities or of log-odds.
+    """A fitted boosted model, whose leaves add up to log-odds, or forest, whose leaves are to be averaged.
 
     PySpark does not expose tree nodes, so they are read from the model's saved form. This is the only
     place that knows that layout.
@@ -232,11 +234,10 @@ def export_trees(spark: SparkSession, classifier: Classifier) -> TreeEnsemble:
     model = classifier.model
     folder = new_work_folder(spark, "trees")
     model.save(folder)
+    output = F.col("prediction")
     if isinstance(model, GBTClassificationModel):
         # MLlib's boosting margin is half the log-odds.
-        factors = [2 * weight for weight in model.treeWeights]
-    else:
-        factors = [1 / model.getNumTrees] * model.getNumTrees
+        output = 2 * output * F.lit(model.treeWeights)[F.col("treeID")]
 
     def unique(node: str) -> Column:
         return F.shiftleft(F.col("treeID").cast("bigint"), 32) + F.col(node)
@@ -251,8 +252,8 @@ def export_trees(spark: SparkSession, classifier: Classifier) -> TreeEnsemble:
             F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
             unique("leftChild").alias("left_id"),
             unique("rightChild").alias("right_id"),
-            F.col("impurityStats")[0].alias("cover"),
-            (F.col("prediction") * F.lit(factors)[F.col("treeID")]).alias("leaf_value"),
+            F.col("rawCount").alias("cover"),
+            output.alias("leaf_value"),
         ),
         classifier.names,
     )

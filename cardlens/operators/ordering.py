@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardlens.functions.draws import DEFAULT_SEED, Draws
-from cardlens.runtime import join_on_groups, lookup_table, parallelism
+from cardlens.runtime import join_on_groups, lookup_table, shuffle_width
 
 DRAW = "_draw"
 
@@ -186,8 +186,7 @@ def _sort_key(names: Sequence[str], descending: Collection[str]) -> Column:
 
 
 def _bucket_bits(df: DataFrame, n_rows: int = 0) -> int:
-    tasks = max(parallelism(df), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    buckets = max(_BUCKETS_PER_TASK * tasks, n_rows // _ROWS_PER_BUCKET)
+    buckets = max(_BUCKETS_PER_TASK * shuffle_width(df), n_rows // _ROWS_PER_BUCKET)
     return min((buckets - 1).bit_length(), _MAX_BUCKET_BITS)
 
 

@@ -8,7 +8,7 @@ from cardlens.functions.numeric import is_flagged, sigmoid
 from cardlens.operators.examples import fraud_examples
 from cardlens.operators.features import FRAUD_FEATURES
 from cardlens.operators.isolation import with_anomaly_scores
-from cardlens.operators.shapley import contributions, strongest_reasons
+from cardlens.operators.shapley import contributions, mean_abs_contributions, strongest_reasons
 from cardlens.operators.trees import model_output
 from cardlens.runtime import new_work_folder, spread
 from cardlens.sources.saved_models import ANOMALY_MODEL, FRAUD_MODEL, read_saved_model
@@ -33,5 +33,11 @@ def fraud_alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return reasons.select("auth_id", "reason_no", "score", "feature", "feature_value", "contribution")
 
 
+def fraud_shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the 30 features by how far they move an authorization's log-odds of fraud, on average."""
+    model = read_saved_model(spark, data_dir, FRAUD_MODEL, FRAUD_FEATURES)
+    return mean_abs_contributions(_scorable(spark, data_dir).select(contributions(model)), FRAUD_FEATURES)
+
+
 def _scorable(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(fraud_examples(AUTHORIZATIONS.read(spark, data_dir)).scorable, "auth_id")

@@ -12,11 +12,11 @@ from cardlens.operators.features import FRAUD_DERIVED, FRAUD_FEATURES, with_frau
 from cardlens.operators.imbalance import SAMPLING_RATIO
 from cardlens.operators.neighbours import nearest_neighbours
 from cardlens.operators.ordering import ordered
-from cardlens.operators.resampling import adasyn, labelled_neighbours, smote
+from cardlens.operators.resampling import adasyn, labelled_neighbours, positive_examples, smote
 from cardlens.operators.sampling import with_random_row_number, with_test_flag
 from cardlens.operators.scaling import Scaling
 from cardlens.operators.weighting import ClassCounts
-from cardlens.runtime import materialize, new_work_folder
+from cardlens.runtime import new_work_folder
 from cardlens.sources.tables import AUTHORIZATIONS
 
 
@@ -67,14 +67,15 @@ def normal_rows_in_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fraud's five most similar other frauds."""
-    frauds = materialize(_standardised(spark, data_dir).where(F.col("label") == 1))
+    usable = fraud_examples(AUTHORIZATIONS.read(spark, data_dir)).usable
+    frauds = positive_examples(Scaling.fit(usable, FRAUD_FEATURES).apply(usable), "auth_id")
     return nearest_neighbours(frauds, frauds, "auth_id")
 
 
 def fraud_nearest_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five close look-alikes of each fraud among all authorizations, most of them its very nearest."""
     examples = _standardised(spark, data_dir)
-    found = labelled_neighbours(materialize(examples.where(F.col("label") == 1)), examples, "auth_id", exact=False)
+    found = labelled_neighbours(positive_examples(examples, "auth_id"), examples, "auth_id", exact=False)
     neighbour_is_fraud = F.col("neighbour_label").alias("neighbour_is_fraud")
     return found.select("auth_id", "neighbour_no", "neighbour_id", neighbour_is_fraud, "distance")
 

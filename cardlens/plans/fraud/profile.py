@@ -39,6 +39,7 @@ def fraud_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud rate in each hour of the day, and the hour's share of all frauds."""
     timed = AUTHORIZATIONS.read(spark, data_dir).where(is_finite("time_s") & (F.col("time_s") >= 0))
     hours = event_rates(with_fraud_features(timed), "is_fraud", ["hour_of_day"])
+    # The window sees at most 24 rows.
     share = F.try_divide("n_events", F.sum("n_events").over(Window.partitionBy()))
     return hours.withColumn("share_of_frauds", share).withColumnsRenamed(
         {"n_events": "n_frauds", "event_rate": "fraud_rate"}

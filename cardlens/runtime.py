@@ -69,6 +69,11 @@ def parallelism(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 
 
+def shuffle_width(df: DataFrame) -> int:
+    """How many tasks a stage over a large table should have, also while executors are still being added."""
+    return max(parallelism(df), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(df: DataFrame, *key: str) -> DataFrame:
     """Give every core a share of ``df`` ahead of work that costs far more than moving the rows.
 

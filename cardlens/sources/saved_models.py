@@ -1,10 +1,12 @@
-"""The deployed tree models, read from the ``saved_trees`` node table."""
+"""The deployed tree models, as rows of the ``saved_trees`` node table."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.operators.trees import TreeEnsemble
@@ -25,3 +27,28 @@ def read_saved_model(
         return TreeEnsemble.from_nodes(nodes, feature_names)
     except ValueError as error:
         raise ValueError(f"cannot load the saved model {name!r}: {error}") from error
+
+
+def as_saved_model(spark: SparkSession, model: TreeEnsemble, name: str, first_id: int = 1) -> DataFrame:
+    """A model as rows for the ``saved_trees`` table, with node ids from ``first_id`` on."""
+    nodes, is_leaf = np.arange(len(model.feature)), model.feature < 0
+    tree_no, depth = np.zeros((2, len(nodes)), dtype=np.int32)
+    tree_no[model.roots] = np.arange(model.n_trees) + 1
+    for level, reached in enumerate(model.levels()):
+        splits = reached[~is_leaf[reached]]
+        tree_no[model.left[splits]] = tree_no[model.right[splits]] = tree_no[splits]
+        depth[reached] = level
+    columns = {
+        "node_id": first_id + nodes,
+        "model_name": [name] * len(nodes),
+        "tree_no": tree_no,
+        "node_depth": depth,
+        "is_leaf": is_leaf,
+        "feature": np.where(is_leaf, "", np.array(model.feature_names)[model.feature]),
+        "threshold": np.where(is_leaf, 0.0, model.threshold),
+        "left_id": first_id + np.where(is_leaf, nodes, model.left),
+        "right_id": first_id + np.where(is_leaf, nodes, model.right),
+        "cover": model.cover.astype(np.int64),
+        "leaf_value": np.where(is_leaf, model.value, 0.0),
+    }
+    return spark.createDataFrame(pa.table(columns).filter(tree_no > 0), SAVED_TREES.ddl)

@@ -11,7 +11,7 @@ from cardlens.plans.churn import deployed as churn
 from cardlens.plans.churn.sql import CHURN_BATCH_SCORING
 from cardlens.plans.credit.deployed import credit_shapley_importance
 from cardlens.plans.credit.sql import CREDIT_BATCH_SCORING
-from cardlens.plans.fraud.deployed import fraud_alert_reasons
+from cardlens.plans.fraud.deployed import fraud_alert_reasons, fraud_shapley_importance
 from cardlens.runtime import local_frame
 from cardlens.sources.saved_models import CHURN_MODEL, CREDIT_MODEL, FRAUD_MODEL, read_saved_model
 from cardlens.sources.tables import APPLICANTS, AUTHORIZATIONS, MEMBERS, SAVED_TREES
@@ -106,6 +106,13 @@ def test_credit_importance_ranks_contributions_that_add_up(spark, awkward_dir):
     assert [row.mean_abs_contribution for row in ranking] == pytest.approx(means)
 
 
+def test_the_saved_fraud_model_leans_on_the_telling_components(spark, small_dir):
+    ranking = fraud_shapley_importance(spark, small_dir).orderBy("place").toPandas()
+    assert sorted(ranking["feature"]) == sorted(FRAUD_FEATURES)
+    assert ranking["mean_abs_contribution"].is_monotonic_decreasing
+    assert set(ranking["feature"][:3]) <= {"v1", "v2", "v3", "v4"}
+
+
 def test_every_alert_gets_its_three_strongest_reasons(spark, small_dir):
     model = read_saved_model(spark, small_dir, FRAUD_MODEL, FRAUD_FEATURES)
     alerts = set(run_sql(small_dir, f"FROM ({STREAM_FRAUD_SCORING}) WHERE flagged")["auth_id"].to_pylist())
