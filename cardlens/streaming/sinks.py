@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardlens.sources.stored import StoredTable
 
@@ -17,6 +18,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 def append_stream(rows: DataFrame, folder: str, partition_by: Sequence[str], every: str | None = None) -> DataFrame:
@@ -25,7 +27,8 @@ def append_stream(rows: DataFrame, folder: str, partition_by: Sequence[str], eve
     It ends once all available input is processed, unless ``every`` (such as ``"1 minute"``) is given.
     """
     table = f"{folder}/table"
-    _run(rows.writeStream.format("parquet").option("path", table).partitionBy(*partition_by), folder, every)
+    writer = rows.writeStream.format("parquet").option("path", table).partitionBy(*partition_by)
+    _wait_for(_start(writer, folder, every))
     return rows.sparkSession.read.schema(rows.schema).parquet(table)
 
 
@@ -41,13 +44,17 @@ def upsert_stream(totals: DataFrame, folder: str, keys: Sequence[str], every: st
         table.upsert(changed, keys)
 
     with _state_on_disk(spark):
-        _run(totals.writeStream.outputMode("update").foreachBatch(upsert), folder, every)
+        query = _start(totals.writeStream.outputMode("update").foreachBatch(upsert), folder, every)
+    _wait_for(query)
     return table.read() if table.exists() else spark.createDataFrame([], totals.schema)
 
 
-def _run(writer: DataStreamWriter, folder: str, every: str | None) -> None:
+def _start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = triggered.option("checkpointLocation", f"{folder}/checkpoint").start()
+    return triggered.option("checkpointLocation", f"{folder}/checkpoint").start()
+
+
+def _wait_for(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:
@@ -56,12 +63,13 @@ def _run(writer: DataStreamWriter, folder: str, every: str | None) -> None:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply those state settings that the session leaves open, and take them back afterwards."""
-    applied = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
+    """Fill in the state settings that the session leaves open, just long enough for a stream to copy them."""
+    with _SETTINGS_LOCK:
+        applied = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
         for name in applied:
-            spark.conf.unset(name)
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in applied:
+                spark.conf.unset(name)

@@ -56,6 +56,11 @@ def test_a_batch_that_was_stored_but_not_acknowledged_is_not_doubled(spark, tmp_
             stream_rfm_upsert(spark, str(tmp_path), str(tmp_path / "out"))
         result = stream_rfm_upsert(spark, str(tmp_path), str(tmp_path / "out"))
         assert_same_rows(result.toArrow(), run_sql(tmp_path, sql.STREAM_RFM_UPSERT))
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, awkward_dir, tmp_path):
+    stream_rfm_upsert(spark, awkward_dir, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
