@@ -13,8 +13,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlens import plans, streaming
+from cardlens.operators.imbalance import STRATEGIES
 from cardlens.plans.all_reports import JOBS
-from cardlens.plans.fraud.experiments import STRATEGIES
 from cardlens.sources.authorization_csv import ingest_folder, line_counts
 from cardlens.sources.synthetic import write_data_folder
 from cardlens.streaming.fraud import watch_csv_folder
@@ -25,6 +25,7 @@ _QUERY_OPTIONS = {
     "jobs": {"nargs": "+", "choices": list(JOBS), "help": "which whole jobs to run"},
     "strategies": {"nargs": "+", "choices": STRATEGIES, "help": "which imbalance strategies to compare"},
     "ratio": {"type": Fraction, "help": "frauds per normal row after oversampling"},
+    "exact_neighbours": {"action": argparse.BooleanOptionalAction, "help": "how oversampling finds neighbours"},
     "threshold": {"type": float, "help": "score from which a row is flagged"},
     "as_of": {"type": date.fromisoformat, "help": "day from which recency is counted back"},
     "before": {"type": date.fromisoformat, "help": "hold back this day's month of bookings and later ones"},

@@ -137,6 +137,17 @@ def test_nothing_is_added_without_a_pair_or_a_shortfall(spark, oversample, posit
     assert oversample(examples, "id").count() == 0
 
 
+def test_smote_on_estimated_neighbours_of_many_positives(spark):
+    vectors = np.random.default_rng(10).normal(size=(12_000, 4))
+    examples = as_examples(spark, vectors, [int(number < 5000) for number in range(len(vectors))])
+    synthetic = smote(examples, "id", exact=False).toPandas()
+    assert sorted(synthetic["row_id"]) == list(range(1, 2001))
+    bases = synthetic["base_id"].to_numpy()
+    nearest = true_neighbours(bases, vectors[bases], range(5000), vectors[:5000])
+    hits = [other in [found for _, found in nearest[base]] for base, other in zip(bases, synthetic["neighbour_id"])]
+    assert np.mean(hits) > 0.95
+
+
 def test_adasyn_with_one_hard_base_makes_every_copy(spark):
     positions = [*range(100, 106), 0, *range(1, 11)]
     examples = as_examples(spark, np.array(positions, dtype=float)[:, None], [1] * 7 + [0] * 10)
