@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-import tempfile
 import uuid
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -29,15 +27,12 @@ Name = TypeVar("Name", bound=Hashable)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a temporary folder. On a cluster that would lose data
-    along with an executor, so a missing setting is an error there.
+    A machine's own temporary folder would be lost along with an executor, so a missing setting is an error.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="cardlens-")
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -107,6 +102,17 @@ def join_on_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_salted(rows: DataFrame, lookup: DataFrame, *keys: str, spread_by: str) -> DataFrame:
+    """Left-join ``lookup``, which has one row per key, to rows of which any share may have one key.
+
+    The rows of a key are dealt over all tasks by ``spread_by``, and its lookup row is copied only to the
+    tasks that got some. ``rows`` is read twice: pass a materialized frame.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows))))
+    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A frame of a few literal rows, built without starting Python workers."""
     struct = StructType.fromDDL(schema)
