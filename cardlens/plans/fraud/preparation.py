@@ -12,7 +12,7 @@ from cardlens.operators.features import FRAUD_DERIVED, FRAUD_FEATURES, with_frau
 from cardlens.operators.imbalance import SAMPLING_RATIO
 from cardlens.operators.neighbours import nearest_neighbours
 from cardlens.operators.ordering import ordered
-from cardlens.operators.resampling import adasyn, labelled_neighbours, positive_examples, smote
+from cardlens.operators.resampling import adasyn, adasyn_with_bases, labelled_neighbours, positive_examples, smote
 from cardlens.operators.sampling import with_random_row_number, with_test_flag
 from cardlens.operators.scaling import Scaling
 from cardlens.operators.weighting import ClassCounts
@@ -80,21 +80,35 @@ def fraud_nearest_neighbours_approx(spark: SparkSession, data_dir: str) -> DataF
     return found.select("auth_id", "neighbour_no", "neighbour_id", neighbour_is_fraud, "distance")
 
 
-def fraud_smote_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_smote_rebalance(spark: SparkSession, data_dir: str, exact_neighbours: bool = True) -> DataFrame:
     """All usable authorizations, standardised, plus as many SMOTE frauds as make the classes equal."""
     examples = _standardised(spark, data_dir)
     real = examples.withColumnsRenamed({"auth_id": "row_id"}).withColumn("is_synthetic", F.lit(False))
-    synthetic = smote(examples, "auth_id").withColumns({"is_synthetic": F.lit(True), "label": F.lit(1)})
+    synthetic = smote(examples, "auth_id", exact=exact_neighbours)
+    synthetic = synthetic.withColumns({"is_synthetic": F.lit(True), "label": F.lit(1)})
     return real.unionByName(synthetic, allowMissingColumns=True).select(
         "is_synthetic", "row_id", F.col("label").alias("is_fraud"), "base_id", "neighbour_id", "gap", "features"
     )
 
 
+def fraud_smote_rebalance_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance the classes by SMOTE on approximate neighbours, where comparing all frauds costs too much."""
+    return fraud_smote_rebalance(spark, data_dir, exact_neighbours=False)
+
+
 def fraud_adasyn_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ADASYN frauds that raise frauds to a tenth of the normal rows, most where they are hard to tell."""
     return adasyn(_standardised(spark, data_dir), "auth_id", SAMPLING_RATIO)
 
 
+def fraud_adasyn_rebalance_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ADASYN on approximate neighbours. ``copy_no`` 0 is the real fraud, with the rows that decided its hardness."""
+    bases, synthetic = adasyn_with_bases(_standardised(spark, data_dir), "auth_id", SAMPLING_RATIO, exact=False)
+    return synthetic.unionByName(bases.withColumn("copy_no", F.lit(0)), allowMissingColumns=True).select(
+        "base_id", "copy_no", "hardness", "near_ids", "neighbour_id", "gap", "features"
+    )
+
+
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return AUTHORIZATIONS.read(spark, data_dir).where(is_binary("is_fraud")).select("auth_id", "is_fraud")
 

@@ -6,8 +6,10 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from cardlens.operators.neighbours import nearest_neighbours
+from cardlens.functions.vectors import from_matrix
+from cardlens.operators.neighbours import nearest_neighbours, small_cell_visits
 from cardlens.operators.resampling import adasyn, smote
 from cardlens.operators.tiles import meet_in_tiles
 from cardlens.plans.fraud import preparation
@@ -64,12 +66,31 @@ def test_search_among_fewer_rows_than_k(spark, max_travelling, n_candidates):
 def test_approximate_search_finds_most_neighbours_in_pure_noise(spark):
     vectors = np.random.default_rng(4).normal(size=(20_000, 30))
     points = as_examples(spark, vectors)
-    found = by_query(nearest_neighbours(points.where("id < 200"), points, "id", exact=False, max_travelling=0))
+    found = by_query(nearest_neighbours(points.where("id < 200"), points, "id", exact=False))
     expected = true_neighbours(range(200), vectors[:200], range(len(vectors)), vectors)
     assert all(len(set(found[query])) == 5 for query in expected)
     assert np.mean([hit in expected[query] for query in expected for hit in found[query]]) > 0.85
 
 
+def test_ten_times_the_rows_mean_about_three_times_the_candidates_per_query(spark):
+    def candidates_per_query(n_rows):
+        vectors = np.random.default_rng(5).normal(size=(n_rows, 30))
+        points = spark.createDataFrame(pa.table({"id": np.arange(n_rows), "features": from_matrix(vectors)}))
+        visitors, members = small_cell_visits(points.where("id < 50"), points.checkpoint())
+        return visitors.join(members.groupBy("cell").count(), "cell").agg(F.sum("count")).first()[0] / 50
+
+    assert candidates_per_query(80_000) < 4 * candidates_per_query(8_000) < 16_000
+
+
+@pytest.mark.parametrize("n_candidates", [0, 1, 3])
+def test_approximate_search_among_fewer_rows_than_k(spark, n_candidates):
+    vectors = np.array([[0.0, 0.0], [3.0, 4.0], [6.0, 8.0]])
+    queries, candidates = as_examples(spark, vectors), as_examples(spark, vectors[:n_candidates])
+    found = by_query(nearest_neighbours(queries, candidates, "id", exact=False))
+    expected = true_neighbours(range(3), vectors, range(n_candidates), vectors[:n_candidates])
+    assert [found[query] for query in range(3)] == list(expected.values())
+
+
 class Usable:
     """A data folder's usable authorizations, standardised by DuckDB, with their true neighbours."""
 
@@ -84,12 +105,19 @@ class Usable:
             for rows in (frauds, self.rows)
         )
 
-    def assert_interpolated(self, synthetic):
+    def recall(self, nearest, pairs):
+        """The share of pairs that are no farther apart than the first one's fifth-nearest row."""
+        vectors = self.rows["features"]
+        return np.mean([np.linalg.norm(vectors[a] - vectors[b]) <= nearest[a][-1][0] + 1e-9 for a, b in set(pairs)])
+
+    def assert_interpolated(self, synthetic, exact=True):
         base, neighbour = (matrix(self.rows["features"][synthetic[name]]) for name in ("base_id", "neighbour_id"))
         gap = synthetic[["gap"]].to_numpy()
         assert ((gap >= 0) & (gap < 1)).all()
         assert np.allclose(matrix(synthetic["features"]), base + gap * (neighbour - base), rtol=0, atol=1e-9)
-        for base_id, neighbour_id in zip(synthetic["base_id"], synthetic["neighbour_id"]):
+        pairs = list(zip(synthetic["base_id"], synthetic["neighbour_id"]))
+        assert self.recall(self.among_frauds, pairs) >= 0.9
+        for base_id, neighbour_id in pairs if exact else ():
             assert neighbour_id in [other for _, other in self.among_frauds[base_id]]
 
 
@@ -126,8 +154,28 @@ def test_look_alikes_carry_their_label_and_true_distance(spark, usable):
     found = preparation.fraud_nearest_neighbours_approx(spark, usable.folder).toPandas()
     assert Counter(found["auth_id"]) == dict.fromkeys(usable.among_all, 5)
     assert list(found["neighbour_is_fraud"]) == list(usable.rows["is_fraud"][found["neighbour_id"]])
-    expected = [usable.among_all[base][no - 1][0] for base, no in zip(found["auth_id"], found["neighbour_no"])]
-    assert list(found["distance"]) == pytest.approx(expected, abs=1e-9)
+    base, other = (matrix(usable.rows["features"][found[name]]) for name in ("auth_id", "neighbour_id"))
+    assert list(found["distance"]) == pytest.approx(np.linalg.norm(base - other, axis=1), abs=1e-9)
+    assert usable.recall(usable.among_all, zip(found["auth_id"], found["neighbour_id"])) >= 0.9
+
+
+def test_smote_on_approximate_neighbours(spark, usable):
+    rows = preparation.fraud_smote_rebalance_approx(spark, usable.folder).toPandas()
+    assert rows["is_fraud"].mean() == 0.5
+    usable.assert_interpolated(rows[rows["is_synthetic"]], exact=False)
+
+
+def test_adasyn_on_approximate_neighbours_accounts_for_its_rows(spark, usable):
+    rows = preparation.fraud_adasyn_rebalance_approx(spark, usable.folder).toPandas()
+    bases, synthetic = rows[rows["copy_no"] == 0].set_index("base_id"), rows[rows["copy_no"] > 0]
+    assert sorted(bases.index) == sorted(usable.among_all)
+    assert list(bases["hardness"]) == [(usable.rows["is_fraud"][ids] == 0).sum() for ids in bases["near_ids"]]
+    assert usable.recall(usable.among_all, bases["near_ids"].explode().items()) >= 0.9
+    per_hardness = Fraction(max(usable.n_normals // 10 - usable.n_frauds, 0), int(bases["hardness"].sum()) or 1)
+    owed = {base: round(per_hardness * hardness) for base, hardness in bases["hardness"].items()}
+    assert Counter(synthetic["base_id"]) == Counter(owed)
+    if len(synthetic):
+        usable.assert_interpolated(synthetic, exact=False)
 
 
 @pytest.mark.parametrize("oversample", [smote, adasyn])
