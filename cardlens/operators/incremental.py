@@ -16,7 +16,7 @@ _MERGED = "merged_batches"
 
 def merged_batches(table: StoredTable) -> list[date]:
     """The first day of each month that the table already contains."""
-    return [date.fromisoformat(day) for day in table.notes().get(_MERGED, [])]
+    return [date.fromisoformat(day) for day in sorted(table.notes().get(_MERGED, {}))]
 
 
 def merge_new_batches(deliveries: DataFrame, table: StoredTable, before: date | None = None) -> DataFrame:
@@ -24,12 +24,14 @@ def merge_new_batches(deliveries: DataFrame, table: StoredTable, before: date |
 
     A month's rows and the record that it is merged are committed together, so a stop loses at most the
     month in progress and a replay changes nothing. As a month is merged only once, pass ``before`` to
-    hold back the month of that day and all later ones while they are still open. Repeat deliveries
-    carry their purchase's ``posted_at``, so they never straddle two months.
+    hold back the month of that day and all later ones while they are still open: new purchases in a merged
+    month are an error. Repeat deliveries carry their purchase's ``posted_at``, so they never straddle two months.
     """
-    spark, merged = deliveries.sparkSession, merged_batches(table)
-    pending = deliveries.withColumn("last_batch", F.trunc(F.to_date("posted_at"), "month"))
-    pending = pending.where(~F.col("last_batch").isin(merged))
+    spark, merged = deliveries.sparkSession, table.notes().get(_MERGED, {})
+    dated = deliveries.withColumn("last_batch", F.trunc(F.to_date("posted_at"), "month"))
+    n_deliveries = _count_by_month(dated)
+    _refuse_grown_months(dated, n_deliveries, merged)
+    pending = dated.where(~F.col("last_batch").isin(merged_batches(table)))
     if before is not None:
         pending = pending.where(F.col("last_batch") < before.replace(day=1))
     monthly = (
@@ -42,17 +44,33 @@ def merge_new_batches(deliveries: DataFrame, table: StoredTable, before: date |
     staging = new_work_folder(spark, "rfm-batches")
     monthly.write.partitionBy("last_batch").parquet(staging)
     staged = spark.read.schema(monthly.schema).parquet(staging)
-    months = sorted(row[0] for row in collect_bounded(staged.select("last_batch").distinct(), "months"))
+    months = sorted(collect_bounded(staged.groupBy("last_batch").sum("frequency"), "months"))
 
     current = table.read() if table.exists() else staged.limit(0)
-    for month in months:
-        merged.append(month)
+    for month, n_purchases in months:
+        merged[month.isoformat()] = {"deliveries": n_deliveries[month.isoformat()], "purchases": n_purchases}
         combined = current.unionByName(staged.where(F.col("last_batch") == month))
-        notes = {_MERGED: sorted(day.isoformat() for day in merged)}
-        current = table.replace(combined.groupBy("customer_id").agg(*_merge_aggregates()), notes)
+        current = table.replace(combined.groupBy("customer_id").agg(*_merge_aggregates()), {_MERGED: merged})
     return current
 
 
+def _count_by_month(dated: DataFrame) -> dict[str, int]:
+    return dict(collect_bounded(dated.groupBy(F.col("last_batch").cast("string")).count(), "months"))
+
+
+def _refuse_grown_months(dated: DataFrame, n_deliveries: dict[str, int], merged: dict[str, dict[str, int]]) -> None:
+    """Further deliveries may be mere repeats, so the purchases of just those months are counted again."""
+    suspects = [month for month, then in merged.items() if n_deliveries.get(month, 0) not in (0, then["deliveries"])]
+    if suspects:
+        purchases = customer_purchases(dated.where(F.col("last_batch").cast("string").isin(suspects)), "last_batch")
+        grown = sorted(month for month, now in _count_by_month(purchases).items() if now > merged[month]["purchases"])
+        if grown:
+            raise ValueError(
+                f"the months of {', '.join(grown)} have gained purchases since they were merged; "
+                "build the table anew, and hold open months back with 'before'"
+            )
+
+
 def _merge_aggregates() -> list[Column]:
     return [
         F.max("last_date").alias("last_date"),

@@ -9,7 +9,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from cardlens.operators.incremental import merged_batches
+from cardlens.operators.incremental import merge_new_batches, merged_batches
 from cardlens.plans.churn.deployed import churn_batch_scoring
 from cardlens.plans.customers.spend import rfm_incremental_merge
 from cardlens.plans.customers.sql import RFM_INCREMENTAL_MERGE
@@ -17,7 +17,7 @@ from cardlens.plans.fraud.profile import fraud_validation_counts
 from cardlens.runtime import collect_bounded, concurrently, local_frame, shared_folder
 from cardlens.sources.documents import read_json, write_json
 from cardlens.sources.stored import StoredTable
-from cardlens.sources.tables import AUTHORIZATIONS, COMPONENT_COLUMNS, MEMBERS, SchemaError
+from cardlens.sources.tables import AUTHORIZATIONS, COMPONENT_COLUMNS, MEMBERS, TRANSACTIONS, SchemaError
 from tests.awkward import write_rows
 from tests.support import assert_same_rows, run_sql
 
@@ -117,3 +117,12 @@ def test_incremental_merge_survives_a_stop_and_a_replay(spark, awkward_dir, tmp_
     files = sorted(tmp_path.rglob("*"))
     assert_same_rows(rfm_incremental_merge(spark, awkward_dir, output).toArrow(), expected)
     assert sorted(tmp_path.rglob("*")) == files
+
+
+def test_new_purchases_in_a_merged_month_are_an_error_but_repeats_are_not(spark, small_dir, tmp_path):
+    deliveries, table = TRANSACTIONS.read(spark, small_dir), StoredTable(spark, str(tmp_path))
+    so_far = deliveries.where("posted_at < '2024-02-15'")
+    merged = merge_new_batches(so_far, table).toArrow()
+    assert_same_rows(merge_new_batches(so_far.union(so_far), table).toArrow(), merged)
+    with pytest.raises(ValueError, match="2024-02-01 have gained purchases"):
+        merge_new_batches(deliveries, table)
