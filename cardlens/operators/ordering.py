@@ -130,16 +130,20 @@ class OrderedRows:
 
 
 def ordered(
-    df: DataFrame, order: Sequence[str], by: Sequence[str] = (), descending: Collection[str] = ()
+    df: DataFrame,
+    order: Sequence[str],
+    by: Sequence[str] = (),
+    descending: Collection[str] = (),
+    n_rows: int | None = None,
 ) -> OrderedRows:
     """Order each ``by`` group by the ``order`` columns. Descending ones must be non-null numbers.
 
     The cut points come from a bounded sample of group and order columns together, so a large group gets
     many buckets. They decide only how work is shared, never a result. ``df`` is read several times:
-    pass a scan or a materialized frame.
+    pass a scan or a materialized frame, and ``n_rows`` if it is known, which saves one read.
     """
     keyed = df.withColumn("_key", _sort_key([*by, *order], descending))
-    levels = _search_tree(keyed.select("_key"))
+    levels = _search_tree(keyed.select("_key"), df.count() if n_rows is None else n_rows)
     # A binary search, one projection per step. A higher-order function would be several times slower.
     steps, node = [], F.lit(0)
     for depth, cuts in enumerate(levels):
@@ -190,9 +194,8 @@ def _bucket_bits(df: DataFrame, n_rows: int = 0) -> int:
     return min((buckets - 1).bit_length(), _MAX_BUCKET_BITS)
 
 
-def _search_tree(keys: DataFrame) -> list[Column]:
+def _search_tree(keys: DataFrame, n_rows: int) -> list[Column]:
     """Constant arrays of sampled cut points: the median, then the two outer quartiles, and so on."""
-    n_rows = keys.count()
     bits = _bucket_bits(keys, n_rows)
     share = min(1.0, (_SAMPLED_ROWS_PER_BUCKET << bits) / max(n_rows, 1))
     sample = keys.sample(share, seed=DEFAULT_SEED).agg(F.sort_array(F.collect_list("_key")).alias("keys"))

@@ -17,17 +17,20 @@ from cardlens.functions.binning import band_number, edges_below
 from cardlens.functions.numeric import ceil_div, floor_div, is_finite, total
 from cardlens.functions.vectors import feature_array
 from cardlens.operators.ordering import ordered
-from cardlens.runtime import collect_bounded, local_frame
+from cardlens.runtime import collect_bounded, local_frame, materialize
 
 QUARTILES = {"q1": Fraction(1, 4), "q2": Fraction(1, 2), "q3": Fraction(3, 4)}
 SUMMARY_COLUMNS = ("n_rows", "mean_value", "sd_value", "min_value", *QUARTILES, "max_value")
 
 
-def quantiles(df: DataFrame, value: str, levels: Sequence[Fraction], by: Sequence[str] = ()) -> DataFrame:
+def quantiles(
+    df: DataFrame, value: str, levels: Sequence[Fraction], by: Sequence[str] = (), n_values: int | None = None
+) -> DataFrame:
     """Per group, the array ``quantiles`` of the finite values, one for each level.
 
     Level ``p`` interpolates linearly at zero-based position ``(n - 1) * p``. Positions are computed in
     integers, because an edge that is off in its last bit moves a whole run of ties to another bin.
+    ``n_values``, the number of finite values in all groups, saves a read if it is known.
     """
     numerators = F.lit([level.numerator for level in levels])
     denominators = F.lit([level.denominator for level in levels])
@@ -45,7 +48,7 @@ def quantiles(df: DataFrame, value: str, levels: Sequence[Fraction], by: Sequenc
         return lower + (upper - lower) * (remainder / denominators[level])
 
     return (
-        ordered(df.where(is_finite(value)).select(*by, value), [value], by)
+        ordered(df.where(is_finite(value)).select(*by, value), [value], by, n_rows=n_values)
         .at_positions(neighbours)
         .groupBy(*by, "n_rows")
         .agg(F.sort_array(F.collect_list(F.struct("slot", value))).alias("found"))
@@ -114,8 +117,9 @@ class RankCuts:
 def describe(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each group's finite values."""
     finite = df.where(is_finite(value))
-    moments = finite.groupBy(*by).agg(*_moments(value))
-    quartiles = quantiles(finite, value, list(QUARTILES.values()), by).select(*by, *_quartile_columns())
+    moments = materialize(finite.groupBy(*by).agg(*_moments(value)))
+    n_values = moments.agg(F.sum("n_rows")).first()[0] or 0
+    quartiles = quantiles(finite, value, list(QUARTILES.values()), by, n_values).select(*by, *_quartile_columns())
     return (
         moments.unionByName(quartiles, allowMissingColumns=True)
         .groupBy(*by)

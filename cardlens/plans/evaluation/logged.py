@@ -12,6 +12,7 @@ from cardlens.operators import curves, metrics
 from cardlens.operators.calibration import calibrated, fit_platt
 from cardlens.operators.profiling import histogram
 from cardlens.operators.quantiles import describe
+from cardlens.runtime import lookup_table
 from cardlens.sources.score_log import MODEL, has_valid_score, read_usable_scores
 from cardlens.sources.tables import SCORE_LOG
 
@@ -81,6 +82,26 @@ def platt_calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.calibration_curve(both, [*MODEL, "stage"])
 
 
+def heldout_calibration_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's AUC and Brier score per fold, before and after a calibration fitted on its other folds."""
+    fold = [*MODEL, "fold_no"]
+    scored = read_usable_scores(spark, data_dir).where(F.col("fold_no").isNotNull()).select(*fold, "label", "score")
+    raw = lookup_table(metrics.evaluate(scored, fold))
+    pools = scored.withColumnRenamed("fold_no", "own_fold").join(raw.select(*fold), list(MODEL))
+    fits = fit_platt(pools.where(F.col("own_fold") != F.col("fold_no")), fold)
+    # A sigmoid keeps the order of the scores, reverses it, or makes them all tie.
+    calibrated_auc = 0.5 + F.signum("slope") * (F.col("auc") - 0.5)
+    return (
+        scored.join(fits, fold)
+        .withColumn("score", calibrated("score", F.col("slope"), F.col("intercept")))
+        .groupBy(*fold, "slope", "intercept")
+        .agg(metrics.brier_score().alias("calibrated_brier"))
+        .join(raw, fold)
+        .withColumn("calibrated_auc", calibrated_auc)
+        .select(*fold, "n_rows", "slope", "intercept", "auc", "calibrated_auc", "brier", "calibrated_brier")
+    )
+
+
 def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the alert threshold with the best F1 for every model."""
     best = curves.best_f1_thresholds(_counts(spark, data_dir), MODEL)
