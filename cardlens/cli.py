@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import argparse
+import ast
 import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass, replace
 from datetime import date
 from fractions import Fraction
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlens import plans, streaming
 from cardlens.operators.imbalance import STRATEGIES
 from cardlens.plans.all_reports import JOBS
+from cardlens.plans.fraud.csv_scoring import score_csv_folder
 from cardlens.sources.authorization_csv import ingest_folder, line_counts
 from cardlens.sources.synthetic import write_data_folder
 from cardlens.streaming.fraud import watch_csv_folder
@@ -22,6 +26,8 @@ from cardlens.streaming.fraud import watch_csv_folder
 # Options of ``run`` that are passed on to the queries that have a parameter of that name.
 _QUERY_OPTIONS = {
     "output": {"help": "folder for the job's reports, tables, models or checkpoints"},
+    "model_dir": {"help": "folder that holds saved_trees, such as the output of a retraining job"},
+    "max_training_rows": {"type": int, "help": "fit models on a stratified sample of at most this many rows"},
     "jobs": {"nargs": "+", "choices": list(JOBS), "help": "which whole jobs to run"},
     "strategies": {"nargs": "+", "choices": STRATEGIES, "help": "which imbalance strategies to compare"},
     "ratio": {"type": Fraction, "help": "frauds per normal row after oversampling"},
@@ -63,6 +69,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--save", help="write all result rows to this new Parquet folder instead of showing the first")
     for name, settings in _QUERY_OPTIONS.items():
         run.add_argument(f"--{name.replace('_', '-')}", **settings)
+    run.add_argument(
+        "--set",
+        nargs="+",
+        default=[],
+        metavar="NAME=VALUE",
+        help="any other parameter, or a setting inside one, as a Python literal: boosting.rounds=50 'ks=[3,4]'",
+    )
+
+    score = commands.add_parser("score-csv", help="load a folder of authorization CSV files and score its lines")
+    score.set_defaults(command=_score)
+    score.add_argument("--inbox", required=True, help="folder of CSV files")
+    score.add_argument("--model-dir", required=True, **_QUERY_OPTIONS["model_dir"])
+    score.add_argument("--output", required=True, help="folder of the authorization, quarantine and score tables")
 
     ingest = commands.add_parser("ingest-csv", help="validate and load a folder of authorization CSV files")
     ingest.set_defaults(command=_ingest)
@@ -96,7 +115,15 @@ def _run(arguments: argparse.Namespace) -> None:
     if query is None:
         raise SystemExit(f"there is no query {arguments.name!r}; see 'cardlens list'")
     options = {name: value for name in _QUERY_OPTIONS if (value := getattr(arguments, name)) is not None}
-    unexpected = sorted(set(options) - set(inspect.signature(query).parameters))
+    parameters = inspect.signature(query).parameters
+    for assignment in arguments.set:
+        path, _, literal = assignment.partition("=")
+        name, *fields = path.split(".")
+        try:
+            options[name] = _with_field(options.get(name, parameters[name].default), fields, ast.literal_eval(literal))
+        except (KeyError, SyntaxError, ValueError):
+            raise SystemExit(f"{arguments.name} cannot take {assignment}") from None
+    unexpected = sorted(set(options) - set(parameters))
     if unexpected:
         raise SystemExit(f"{arguments.name} takes no {', '.join(unexpected)}")
     result = query(_session(), arguments.data, **options)
@@ -106,6 +133,20 @@ def _run(arguments: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _with_field(settings: Any, fields: Sequence[str], value: Any) -> Any:
+    """A copy of nested settings with one field changed; with no fields, the value itself."""
+    if not fields:
+        return value
+    if not is_dataclass(settings):
+        raise KeyError(fields[0])
+    return replace(settings, **{fields[0]: _with_field(vars(settings)[fields[0]], fields[1:], value)})
+
+
+def _score(arguments: argparse.Namespace) -> None:
+    scores = score_csv_folder(_session(), arguments.inbox, arguments.model_dir, arguments.output)
+    scores.where("flagged").show(truncate=False)
+
+
 def _ingest(arguments: argparse.Namespace) -> None:
     line_counts(ingest_folder(_session(), arguments.inbox, arguments.output)).show(truncate=False)
 

@@ -20,13 +20,17 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.draws import DEFAULT_SEED
 from cardlens.functions.numeric import clip, quoted
+from cardlens.operators.sampling import stratified_sample
 from cardlens.operators.scaling import Scaling
 from cardlens.operators.trees import TreeEnsemble
 from cardlens.operators.weighting import ClassCounts, ClassWeights
-from cardlens.runtime import materialize, new_work_folder, parallelism
+from cardlens.runtime import materialize, new_work_folder
+
+MAX_TRAINING_ROWS = 2_000_000
 
 _VECTOR = "_vector"
 _WEIGHT = "_weight"
+_SMALL_SET_TASKS = 8
 _MIN_ROWS_PER_TASK = 2_500
 _MIN_ROWS_PER_SHORT_TASK = 20_000
 _MAX_ROWS_PER_TASK = 500_000
@@ -47,15 +51,22 @@ class TrainingSet:
             raise ValueError("there are no usable rows to train on")
 
     @classmethod
-    def of(cls, examples: DataFrame, key: Sequence[str], names: Sequence[str]) -> TrainingSet:
-        """Checkpoint the examples in key order, in partitions sized by their number.
+    def of(
+        cls, examples: DataFrame, key: Sequence[str], names: Sequence[str], max_rows: int | None = MAX_TRAINING_ROWS
+    ) -> TrainingSet:
+        """Checkpoint the examples in key order, in partitions sized by their number alone.
+
+        A fit reads its rows up to thousands of times, and a deep forest grows with them. So at most ``max_rows``
+        are kept, as a seeded sample that is stratified by label; None keeps all.
 
         MLlib seeds its sampling by partition and row position, so a fixed layout makes fits repeatable.
         The checkpoint also keeps the upstream plan out of every one of a fit's thousands of tasks.
         """
         counts = ClassCounts.of(examples)
+        if max_rows is not None and counts.n_rows > max_rows:
+            return cls.of(stratified_sample(examples, key[0], max_rows), key, names, None)
         tasks = max(
-            min(parallelism(examples), math.ceil(counts.n_rows / _MIN_ROWS_PER_TASK)),
+            min(_SMALL_SET_TASKS, math.ceil(counts.n_rows / _MIN_ROWS_PER_TASK)),
             counts.n_rows // _MAX_ROWS_PER_TASK + 1,
         )
         return cls(materialize(examples.repartition(tasks, *key).sortWithinPartitions(*key)), tuple(names), counts)
@@ -184,15 +195,14 @@ class Forest:
 class Boosting:
     """Gradient-boosted trees under log loss.
 
-    Each tree sees a random ``row_share`` of the rows and each split a random ``feature_share`` of the
-    features (Friedman 2002).
+    Each tree sees all training rows, and each split a random ``feature_share`` of the features. MLlib gives the
+    first tree its full weight and shrinks only the later ones by ``rate``.
     """
 
     rounds: int = 200
     depth: int = 6
     rate: float = 0.05
     min_leaf_rows: int = 1
-    row_share: float = 1.0
     feature_share: float = 1.0
     balanced: bool = False
     bins: int = 32
@@ -207,7 +217,6 @@ class Boosting:
             maxDepth=self.depth,
             stepSize=self.rate,
             minInstancesPerNode=self.min_leaf_rows,
-            subsamplingRate=self.row_share,
             featureSubsetStrategy=str(math.ceil(self.feature_share * len(training.names))),
             maxBins=self.bins,
             checkpointInterval=_ROUNDS_PER_CHECKPOINT,

@@ -6,7 +6,7 @@ are row-wise, so they serve training, batch scoring and streams alike.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardlens.functions.binning import map_codes
 from cardlens.functions.numeric import is_filled, nan_to_null
 from cardlens.operators.ordering import ordered
-from cardlens.runtime import materialize
+from cardlens.runtime import collect_bounded, materialize
 from cardlens.sources.tables import BILL_COLUMNS, COMPONENT_COLUMNS, PAYMENT_COLUMNS, STATUS_COLUMNS
 
 # Kept as SQL text so that saved MLlib pipelines can carry the very same definitions.
@@ -99,6 +99,20 @@ def has_credit_features() -> Column:
     return is_filled(*CREDIT_RAW, "pay_ratio", "util_rate", "payment_trend")
 
 
+def text_codes(df: DataFrame, codes: Mapping[str, str]) -> dict[str, list[str]]:
+    """The texts behind the codes of :func:`with_label_codes`, in their order, to be stored with a model."""
+    return {
+        into: sorted(row[0] for row in collect_bounded(df.select(text).dropna().distinct(), f"values of {text}"))
+        for into, text in codes.items()
+    }
+
+
+def with_stored_codes(df: DataFrame, codes: Mapping[str, str], stored: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Encode text by the lists that :func:`text_codes` once gave. Text that they lack becomes null."""
+    positions = {into: {text: position for position, text in enumerate(texts)} for into, texts in stored.items()}
+    return df.withColumns({into: map_codes(codes[into], known) for into, known in positions.items()})
+
+
 def with_label_codes(
     df: DataFrame, codes: Mapping[str, str], max_inlined: int = _MAX_INLINED_CODES
 ) -> DataFrame:

@@ -96,15 +96,19 @@ def spend_as_shares(customers: DataFrame) -> DataFrame:
 
 
 def spend_by_category(deliveries: DataFrame) -> DataFrame:
-    """Count, total and mean of the distinct purchases per category. The mean is rounded half to even."""
-    return (
+    """Count, total and mean of the distinct purchases per category."""
+    return with_mean_amount(
         distinct_purchases(deliveries, ["amount"], ["category"])
         .groupBy("category")
         .agg(F.count("*").alias("n_transactions"), F.sum("amount").alias("total_amount"))
-        .withColumn("mean_amount", F.bround(F.col("total_amount") / F.col("n_transactions")))
     )
 
 
+def with_mean_amount(totals: DataFrame) -> DataFrame:
+    """Add ``total_amount`` per transaction, rounded half to even."""
+    return totals.withColumn("mean_amount", F.bround(F.col("total_amount") / F.col("n_transactions")))
+
+
 def with_rfm_scores(customers: DataFrame) -> DataFrame:
     """Grade each customer from 1 to 5 on each RFM value, 5 being best, and add the sum as ``rfm_score``.
 

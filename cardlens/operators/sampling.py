@@ -34,13 +34,19 @@ def is_test_row(
 
     It reads only ``key`` and ``label``, and is false for a label that does not occur in ``df``.
     """
-    sizes = dict(collect_bounded(df.groupBy(label).count(), "classes", _MAX_CLASSES))
-    if not sizes:
-        return F.lit(False)
-    if None in sizes:
-        raise ValueError(f"{label} is null in {sizes[None]} rows; leave them out before splitting")
-    quota = map_codes(label, _apportion(math.ceil(share * sum(sizes.values())), sizes))
-    return quota.isNotNull() & (_random_part(df, key, label, lambda _: F.array(quota), "split", seed) == 0)
+    sizes = _class_sizes(df, label)
+    return _within_quota(df, key, label, _apportion(math.ceil(share * sum(sizes.values())), sizes), "split", seed)
+
+
+def stratified_sample(df: DataFrame, key: str, size: int, label: str = "label", seed: int = DEFAULT_SEED) -> DataFrame:
+    """Exactly ``min(size, n)`` random rows: one of every class, and the rest in proportion."""
+    sizes = _class_sizes(df, label)
+    if size < len(sizes):
+        raise ValueError(f"{size} rows cannot stand for {len(sizes)} classes")
+    if size >= sum(sizes.values()):
+        return df
+    further = _apportion(size - len(sizes), {name: n_rows - 1 for name, n_rows in sizes.items()})
+    return df.where(_within_quota(df, key, label, {name: 1 + more for name, more in further.items()}, "bound", seed))
 
 
 def with_test_flag(
@@ -90,6 +96,20 @@ def sample_rows(df: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) ->
     return top_rows(df.where(draw < cut), [draw, F.col(key)], size).withColumnRenamed("place", "sample_no")
 
 
+def _class_sizes(df: DataFrame, label: str) -> dict[int, int]:
+    sizes = dict(collect_bounded(df.groupBy(label).count(), "classes", _MAX_CLASSES))
+    if None in sizes:
+        raise ValueError(f"{label} is null in {sizes[None]} rows; leave them out before splitting")
+    return sizes
+
+
+def _within_quota(df: DataFrame, key: str, label: str, quotas: Mapping[int, int], stream: str, seed: int) -> Column:
+    if not quotas:
+        return F.lit(False)
+    quota = map_codes(label, quotas)
+    return quota.isNotNull() & (_random_part(df, key, label, lambda _: F.array(quota), stream, seed) == 0)
+
+
 def _apportion(seats: int, sizes: Mapping[int, int]) -> dict[int, int]:
     """Share ``seats`` by largest remainder; the higher label wins a tie."""
     n_rows = sum(sizes.values())

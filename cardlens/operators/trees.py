@@ -84,6 +84,10 @@ class TreeEnsemble:
 
     def tree_outputs(self, rows: np.ndarray) -> Iterator[np.ndarray]:
         """Tree by tree, the value of the leaf that each row of a feature matrix reaches."""
+        return (self.value[leaves] for leaves in self.leaves(rows))
+
+    def leaves(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """Tree by tree, the leaf that each row of a feature matrix reaches."""
         columns = np.ascontiguousarray(rows.T)
 
         def leaf(node: np.int32) -> np.ndarray:
@@ -93,7 +97,7 @@ class TreeEnsemble:
             return left + (columns[self.feature[node]] > self.threshold[node]) * (right - left)
 
         for root in self.roots:
-            yield np.broadcast_to(self.value[leaf(root)], len(rows))
+            yield np.broadcast_to(leaf(root), len(rows))
 
 
 def with_model_features(df: DataFrame, model: TreeEnsemble) -> DataFrame:
@@ -112,6 +116,26 @@ def model_output(model: TreeEnsemble) -> Column:
     return summed_leaves.asNondeterministic()("features")
 
 
+def with_covers_of(model: TreeEnsemble, examples: DataFrame) -> TreeEnsemble:
+    """The model with each node's cover counted over the given examples, in one pass."""
+
+    def count_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(model.cover), np.int64)
+        for batch in batches:
+            for leaves in model.leaves(to_matrix(batch["features"])):
+                np.add.at(counts, leaves, 1)
+        yield pa.record_batch({"node": np.flatnonzero(counts), "n_rows": counts[counts > 0]})
+
+    counted = examples.select("features").mapInArrow(count_leaves, "node long, n_rows long")
+    cover = np.zeros(len(model.cover))
+    for node, n_rows in collect_bounded(counted.groupBy("node").sum("n_rows"), "leaves", len(cover)):
+        cover[node] = n_rows
+    for nodes in reversed(list(model.levels())):
+        splits = nodes[model.feature[nodes] >= 0]
+        cover[splits] = cover[model.left[splits]] + cover[model.right[splits]]
+    return replace(model, cover=cover)
+
+
 def staged_log_loss(examples: DataFrame, model: TreeEnsemble) -> list[float]:
     """The examples' mean log loss after each round of a boosted model, all from one pass."""
 

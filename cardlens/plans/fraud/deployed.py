@@ -1,4 +1,7 @@
-"""Scoring and explaining authorizations with the saved fraud models."""
+"""Scoring and explaining authorizations with the saved fraud models.
+
+Trees are read from the ``saved_trees`` of ``model_dir``, which defaults to the data folder.
+"""
 
 from __future__ import annotations
 
@@ -18,24 +21,26 @@ from cardlens.sources.tables import AUTHORIZATIONS
 REASONS = 3
 
 
-def fraud_anomaly_batch_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def fraud_anomaly_batch_scoring(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Publish how unusual every scorable authorization is, replacing the previous run's table."""
-    forest = read_saved_model(spark, data_dir, ANOMALY_MODEL, FRAUD_FEATURES)
+    forest = read_saved_model(spark, model_dir or data_dir, ANOMALY_MODEL, FRAUD_FEATURES)
     scores = with_anomaly_scores(_scorable(spark, data_dir), forest).select("auth_id", "mean_path", "anomaly_score")
     return StoredTable(spark, output or new_work_folder(spark, "anomaly-scores")).replace(scores)
 
 
-def fraud_alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_alert_reasons(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The three features that did most to get each flagged authorization flagged."""
-    model = read_saved_model(spark, data_dir, FRAUD_MODEL, FRAUD_FEATURES)
+    model = read_saved_model(spark, model_dir or data_dir, FRAUD_MODEL, FRAUD_FEATURES)
     alerts = _scorable(spark, data_dir).withColumn("score", sigmoid(model_output(model))).where(is_flagged("score"))
     reasons = strongest_reasons(alerts.select("*", contributions(model)), FRAUD_FEATURES, ["auth_id", "score"], REASONS)
     return reasons.select("auth_id", "reason_no", "score", "feature", "feature_value", "contribution")
 
 
-def fraud_shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_shapley_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Rank the 30 features by how far they move an authorization's log-odds of fraud, on average."""
-    model = read_saved_model(spark, data_dir, FRAUD_MODEL, FRAUD_FEATURES)
+    model = read_saved_model(spark, model_dir or data_dir, FRAUD_MODEL, FRAUD_FEATURES)
     return mean_abs_contributions(_scorable(spark, data_dir).select(contributions(model)), FRAUD_FEATURES)
 
 

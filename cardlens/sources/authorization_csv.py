@@ -6,10 +6,11 @@ quote swallow commas, and not say why it turned a line down.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from cardlens.runtime import local_frame, lookup_table, materialize
 from cardlens.sources.stored import StoredTable
 from cardlens.sources.tables import COMPONENT_COLUMNS
 
@@ -33,9 +34,35 @@ def read_lines(
 
     Pass ``file_name`` where a delivery is not named by its file, for instance by a partition folder.
     """
-    if file_name is None:
-        file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return reader.text(folder, lineSep="\n").select(file_name.alias("file_name"), F.col("value").alias("raw_line"))
+    return reader.text(folder, lineSep="\n").select(_named(file_name), F.col("value").alias("raw_line"))
+
+
+def read_numbered_lines(spark: SparkSession, folder: str, file_name: Column | None = None) -> DataFrame:
+    """:func:`read_lines` with ``line_no``, from 1. A delivery in several files runs through them in path order.
+
+    A large file is still read by many tasks: each block of it is numbered on its own, after those before it.
+    """
+    block = ["file_name", "file_path", "file_block_start"]
+    lines = materialize(
+        spark.read.text(folder, lineSep="\n").select(
+            _named(file_name),
+            F.col("value").alias("raw_line"),
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("row_no"),
+        )
+    )
+    through = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy(*block))
+    blocks = lines.groupBy(*block).agg(F.count("*").alias("n_lines"), F.max("row_no").alias("last_row"))
+    shifts = lookup_table(blocks.select(*block, (through - F.col("last_row")).alias("shift")))
+    return lines.join(shifts, block).selectExpr("file_name", "row_no + shift AS line_no", "raw_line")
+
+
+def listed_files(spark: SparkSession, folder: str, file_name: Column | None = None) -> DataFrame:
+    """The ``file_name`` of every file in the folder, including the empty ones, which have no line to name them."""
+    listing = [(uri, uri.rpartition("/")[2]) for uri in spark.read.text(folder).inputFiles()]
+    files = local_frame(spark, listing, "file_path string, file_name string")
+    return files.select(F.struct("*").alias("_metadata")).select(_named(file_name))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -62,7 +89,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         lines.withColumn("values", F.when(line.rlike(_ALL_NUMBERS), numbers))
         .withColumn("line_status", status)
         .select(
-            "file_name",
+            *lines.drop("raw_line").columns,
             F.when(accepted, F.slice(values, 1, len(COMPONENT_COLUMNS))).alias("v"),
             F.when(accepted, amount).alias("amount"),
             F.when(accepted, time_s).alias("time_s"),
@@ -78,6 +105,23 @@ def accepted_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("line_status") == ACCEPTED).select("file_name", "v", "amount", "time_s", "is_fraud")
 
 
+def as_authorizations(parsed: DataFrame) -> DataFrame:
+    """Accepted, numbered lines as rows of ``card_authorizations``, followed by ``file_name`` and ``line_no``.
+
+    ``auth_id`` counts on from a 63-bit hash of the file name, so it depends on no other file and no earlier load.
+    Among 100,000 files of 100,000 lines, the chance that any two ranges of ids overlap is one in 10,000.
+    """
+    return parsed.where(F.col("line_status") == ACCEPTED).select(
+        (F.shiftright(F.xxhash64("file_name"), 1) + F.col("line_no")).alias("auth_id"),
+        *[F.col("v")[axis].alias(name) for axis, name in enumerate(COMPONENT_COLUMNS)],
+        "amount",
+        "time_s",
+        "is_fraud",
+        "file_name",
+        "line_no",
+    )
+
+
 def quarantined_lines(parsed: DataFrame) -> DataFrame:
     """The rejected lines with their file, text and ``reason``."""
     rejected = parsed.where(~F.col("line_status").isin(ACCEPTED, SKIPPED))
@@ -95,7 +139,27 @@ def ingest_folder(spark: SparkSession, folder: str, table_path: str, file_name:
 
     The stored table is partitioned by ``line_status``: typed rows and quarantine lie in folders of their
     own, yet are written in one pass and committed together. The lines of a file that is loaded again
-    replace all its earlier ones, in both. See :func:`accepted_rows` and :func:`quarantined_lines`.
+    replace all its earlier ones, in both, even if it is now empty. See :func:`accepted_rows` and
+    :func:`quarantined_lines`.
     """
     parsed = parse_lines(read_lines(spark.read, folder, file_name))
-    return StoredTable(spark, table_path, partition_by=["line_status"]).upsert(parsed, ["file_name"])
+    table = StoredTable(spark, table_path, partition_by=["line_status"])
+    return replace_files(table, parsed, listed_files(spark, folder, file_name))
+
+
+def replace_files(table: StoredTable, rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Make ``rows`` all that the table holds of the given files, and return the table.
+
+    Usually only the new rows are written. The table is rewritten if a file that had rows now has none.
+    """
+    if table.exists():
+        without_rows = lookup_table(files.subtract(rows.select("file_name")))
+        if not without_rows.isEmpty() and not table.read().join(without_rows, "file_name", "semi").isEmpty():
+            return table.replace(table.read().join(files, "file_name", "anti").select(*rows.columns).union(rows))
+    return table.upsert(rows, ["file_name"])
+
+
+def _named(file_name: Column | None) -> Column:
+    if file_name is None:
+        file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return file_name.alias("file_name")

@@ -56,6 +56,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def describe_path(spark: SparkSession, path: str) -> dict[str, Any]:
+    """The full name, size and modification time of a file or folder, which change when its content does."""
+    file_system, target = _locate(spark, path)
+    return {
+        "path": target.toString(),
+        "bytes": file_system.getContentSummary(target).getLength(),
+        "modified_ms": file_system.getFileStatus(target).getModificationTime(),
+    }
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     target = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     file_system = target.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.operators.trees import TreeEnsemble
+from cardlens.operators.trees import MAX_NODES, TreeEnsemble
+from cardlens.runtime import collect_bounded, local_frame
 from cardlens.sources.tables import SAVED_TREES
 
 FRAUD_MODEL = "fraud_boosted"
@@ -17,6 +19,11 @@ ANOMALY_MODEL = "fraud_isolation"
 CHURN_MODEL = "churn_boosted"
 CREDIT_MODEL = "credit_forest"
 
+# Each model has its own range of node ids, so that any of them can be replaced alone.
+_FIRST_IDS = {
+    name: 1 + no * MAX_NODES for no, name in enumerate([FRAUD_MODEL, ANOMALY_MODEL, CHURN_MODEL, CREDIT_MODEL])
+}
+
 
 def read_saved_model(
     spark: SparkSession, data_dir: str, name: str, feature_names: Sequence[str] | None = None
@@ -29,6 +36,30 @@ def read_saved_model(
         raise ValueError(f"cannot load the saved model {name!r}: {error}") from error
 
 
+def read_text_codes(spark: SparkSession, data_dir: str, name: str) -> dict[str, list[str]]:
+    """For each encoded feature that the model splits on, its texts in the order of their codes."""
+    nodes = SAVED_TREES.read(spark, data_dir).where(F.col("model_name") == name)
+    if "text_codes" not in nodes.columns:
+        return {}
+    return dict(collect_bounded(nodes.select("feature", "text_codes").dropna().distinct(), "encoded features"))
+
+
+def publish_models(
+    spark: SparkSession,
+    folder: str,
+    models: Mapping[str, TreeEnsemble],
+    text_codes: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
+    """Replace the named models in the folder's ``saved_trees`` table, in one step, and return their stored nodes.
+
+    A split on an encoded feature carries the texts behind its codes as ``text_codes``.
+    """
+    nodes = [as_saved_model(spark, model, name, _FIRST_IDS[name]) for name, model in models.items()]
+    codes = local_frame(spark, (text_codes or {}).items(), "feature string, text_codes array<string>")
+    rows = reduce(DataFrame.union, nodes).join(codes, "feature", "left").select(*SAVED_TREES.columns, "text_codes")
+    return SAVED_TREES.stored(spark, folder).upsert(rows, ["model_name"]).where(F.col("model_name").isin(*models))
+
+
 def as_saved_model(spark: SparkSession, model: TreeEnsemble, name: str, first_id: int = 1) -> DataFrame:
     """A model as rows for the ``saved_trees`` table, with node ids from ``first_id`` on."""
     nodes, is_leaf = np.arange(len(model.feature)), model.feature < 0

@@ -1,16 +1,19 @@
 """The issuer's input tables and their declared schemas.
 
-A data folder holds each table as ``<name>.parquet``, either one file or a folder of files.
+A data folder holds each table as ``<name>.parquet``, either one file or a folder of files. The output folder of a
+job that produces one of these tables, as the stored table ``<name>``, serves as a data folder too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlens.sources.documents import exists
+from cardlens.sources.documents import describe_path, exists
+from cardlens.sources.stored import StoredTable
 
 # Month 1 is the latest.
 MONTHS = range(1, 7)
@@ -54,7 +57,17 @@ class Table:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table, after checking its columns and types."""
-        return self.check(spark.read.parquet(self.path(data_dir)))
+        stored = self.stored(spark, data_dir)
+        return self.check(stored.read() if stored.exists() else spark.read.parquet(self.path(data_dir)))
+
+    def stored(self, spark: SparkSession, folder: str) -> StoredTable:
+        """Where a job publishes this table in its output folder."""
+        return StoredTable(spark, self.path(folder).removesuffix(".parquet"))
+
+    def version(self, spark: SparkSession, data_dir: str) -> dict[str, Any]:
+        """What a job records of its input, to tell later whether its results still belong to it."""
+        path = self.path(data_dir)
+        return describe_path(spark, path.removesuffix(".parquet") if self.stored(spark, data_dir).exists() else path)
 
     def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int = 10_000) -> DataFrame:
         """The table's present and future files as a stream under the declared schema."""

@@ -56,10 +56,14 @@ def watch_csv_folder(
 
 
 def stream_fraud_scoring(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Score the authorization stream with the saved fraud model; one row per scorable authorization."""
-    model = read_saved_model(spark, data_dir, FRAUD_MODEL)
+    model = read_saved_model(spark, model_dir or data_dir, FRAUD_MODEL)
     folder = output or new_work_folder(spark, "fraud-scores")
     stored = score_authorizations(AUTHORIZATIONS.read_stream(spark, data_dir), model, folder, every=every)
     return stored.where(F.col("status") == SCORED).select("auth_id", "score", "flagged")

@@ -19,6 +19,12 @@ def test_generated_tables_feed_a_query(spark, tmp_path):
     assert spark.read.parquet(result).where("recency > 365").count() == 100
 
 
+def test_model_settings_can_be_set(spark, small_dir, tmp_path):
+    settings, result = ["forest.trees=3", "forest.depth=2"], str(tmp_path / "nodes")
+    main(["run", "credit_forest_nodes", "--data", small_dir, "--save", result, "--set", *settings])
+    assert spark.read.parquet(result).selectExpr("max(tree_no)", "max(node_depth)").first() == (3, 2)
+
+
 @pytest.mark.parametrize("command", ["ingest-csv", "watch-csv"])
 def test_csv_commands_show_their_line_counts(spark, tmp_path, capsys, command):
     (tmp_path / "inbox").mkdir()
@@ -28,7 +34,12 @@ def test_csv_commands_show_their_line_counts(spark, tmp_path, capsys, command):
 
 
 @pytest.mark.parametrize(
-    ("arguments", "message"), [(["nothing"], "no query"), (["category_spend", "--jobs", "fraud"], "takes no jobs")]
+    ("arguments", "message"),
+    [
+        (["nothing"], "no query"),
+        (["category_spend", "--jobs", "fraud"], "takes no jobs"),
+        (["fraud_boosted_scores", "--set", "boosting.leaves=3"], "cannot take boosting.leaves=3"),
+    ],
 )
 def test_mistakes_are_explained(arguments, message):
     with pytest.raises(SystemExit, match=message):

@@ -61,6 +61,9 @@ def test_loading_a_file_again_replaces_its_rows_and_its_quarantine(spark, tmp_pa
     assert amounts(reloaded) == [(1, "other.csv"), (3, odd_name)]
     assert quarantined_lines(reloaded).count() == 0
 
+    (second / odd_name).write_text("")
+    assert amounts(ingest_folder(spark, str(second), table)) == [(1, "other.csv")]
+
 
 def test_the_watcher_takes_each_file_once_across_restarts(spark, tmp_path):
     inbox = tmp_path / "inbox"

@@ -15,7 +15,8 @@ from cardlens.operators.features import CREDIT_FEATURES
 from cardlens.operators.isolation import IsolationForest, expected_path_length, with_anomaly_scores
 from cardlens.operators.scaling import Scaling
 from cardlens.operators.trees import model_output
-from cardlens.plans.churn.models import CHURN_BOOSTING, churn_cross_validation
+from cardlens.operators.weighting import ClassCounts
+from cardlens.plans.churn.models import CHURN_BOOSTING, churn_cross_validation, churn_final_round_scores
 from cardlens.plans.credit import models as credit
 from cardlens.plans.credit import sql as credit_sql
 from cardlens.plans.fraud import models as fraud
@@ -50,6 +51,31 @@ def test_training_needs_rows(noise):
         TrainingSet.of(noise.examples.where("id < 0"), ["id"], noise.names)
 
 
+def test_a_bounded_training_set_is_stratified_and_keeps_a_rare_class(spark, noise):
+    bounded = TrainingSet.of(noise.examples, ["id"], noise.names, max_rows=100)
+    assert bounded.counts.n_rows == 100 and abs(bounded.counts.positives - noise.counts.positives / 6) < 1
+    rare = spark.range(1000).selectExpr("id", "int(id = 7) AS label", "array(double(id)) AS features")
+    assert TrainingSet.of(rare, ["id"], ["x"], max_rows=10).counts == ClassCounts(9, 1)
+
+
+def test_bounded_fits_see_no_test_row_and_still_score_all(spark, data_dir, monkeypatch):
+    fitted_on, fit = [], Forest.fit
+
+    def recording_fit(forest, training):
+        fitted_on.append({row.applicant_id for row in training.examples.collect()})
+        return fit(forest, training)
+
+    monkeypatch.setattr(Forest, "fit", recording_fit)
+    rows = credit.credit_forest_scores(spark, data_dir, Forest(trees=3, depth=3), max_training_rows=200).toPandas()
+    assert len(rows.dropna()) == credit_examples(APPLICANTS.read(spark, data_dir)).usable.count()
+    assert len(fitted_on[0]) == 200 and fitted_on[0].isdisjoint(rows["applicant_id"][rows["is_test"]])
+
+
+def test_rows_outside_a_bounded_training_set_get_out_of_fold_scores(noise):
+    bounded = TrainingSet.of(noise.examples, ["id"], noise.names, max_rows=100)
+    assert out_of_fold_scores(bounded, noise.examples, {"forest": Forest(trees=2, depth=2)}, folds=2).count() == 600
+
+
 def test_forest_keeps_probabilities_that_never_reach_one_half(spark):
     examples = spark.range(2000).selectExpr(
         "id", "int(id % 100 < if(id % 2 = 1, 20, 2)) AS label", "array(double(id % 2)) AS features"
@@ -91,7 +117,7 @@ def test_a_retrained_forest_can_be_deployed_as_saved_trees(spark, small_dir, tmp
 def test_out_of_fold_scores_come_from_models_that_never_saw_the_row(noise):
     forest = Forest(trees=10, depth=12)
     seen = forest.fit(noise).score(noise.examples).toPandas()
-    unseen = out_of_fold_scores(noise, {"forest": forest}, folds=2).toPandas()
+    unseen = out_of_fold_scores(noise, noise.examples, {"forest": forest}, folds=2).toPandas()
     assert sorted(unseen["id"]) == list(range(600))
     assert pairwise_auc(seen["label"], seen["score"]) > 0.9
     assert pairwise_auc(unseen["label"], unseen["score"]) < 0.6
@@ -105,7 +131,8 @@ def test_early_stopping_cuts_back_a_model_that_only_gets_worse(spark):
         "array(double(id div 2 % 2)) AS features",
     )
     training = TrainingSet.of(contradictory, ["id"], ["x"])
-    scored = early_stopped_fold_scores(training, Boosting(rounds=6, depth=1), folds=2, patience=2).toPandas()
+    boosting = Boosting(rounds=6, depth=1)
+    scored = early_stopped_fold_scores(training, contradictory, boosting, folds=2, patience=2).toPandas()
     assert set(scored["best_round"]) == {1}
     assert sorted(set(scored["score"])) == pytest.approx([1 / (1 + np.exp(2)), 1 / (1 + np.exp(-2))])
 
@@ -166,8 +193,26 @@ def test_churn_cross_validation_reports_the_auc_of_its_scores(spark, data_dir):
     assert rows["cv_mean"][0] > 0.65
 
 
-def test_boosted_fraud_model_generalises(spark, data_dir):
-    test = fraud.fraud_boosted_scores(spark, data_dir, FRAUD_BOOSTING).where("is_test").toPandas()
+def test_the_final_churn_model_gets_the_rounds_chosen_without_test_rows(spark, data_dir, monkeypatch):
+    fits, fit = [], Boosting.fit
+
+    def recording_fit(boosting, training):
+        fits.append((boosting.rounds, {row.customer_id for row in training.examples.collect()}))
+        return fit(boosting, training)
+
+    monkeypatch.setattr(Boosting, "fit", recording_fit)
+    rows = churn_final_round_scores(spark, data_dir, replace(CHURN_BOOSTING, rounds=8)).toPandas()
+    ids = rows.groupby("split_name")["customer_id"].agg(set)
+    assert len(ids["test"]) == np.ceil(len(rows) / 5)
+    assert len(ids["valid"]) == np.ceil((len(rows) - len(ids["test"])) / 5)
+    assert fits == [(8, ids["fit"]), (*set(rows["best_round"]), ids["fit"] | ids["valid"])]
+    test = rows[rows["split_name"] == "test"]
+    assert pairwise_auc(test["churned"], test["score"]) > 0.6
+
+
+@pytest.mark.parametrize("boosting", [FRAUD_BOOSTING, fraud.FraudModels.boosted], ids=["short", "full"])
+def test_boosted_fraud_model_generalises(spark, data_dir, boosting):
+    test = fraud.fraud_boosted_scores(spark, data_dir, boosting).where("is_test").toPandas()
     assert pairwise_auc(test["is_fraud"], test["score"]) > 0.9
 
 
@@ -191,6 +236,8 @@ def test_a_saved_pipeline_scores_raw_rows_like_the_fitted_model(spark, data_dir,
     other = fraud.score_with_saved_pipeline(AUTHORIZATIONS.read(spark, awkward_dir), folder).toPandas()
     assert len(other) > 0
     assert other["score"].between(0, 1).all()
+    with pytest.raises(FileExistsError, match="new folder"):
+        fraud.fraud_model_save_reload(spark, data_dir, folder)
 
 
 def test_isolation_forest_flags_the_strangest(spark, data_dir):
