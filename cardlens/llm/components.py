@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.llm.rows import join_salted
-from cardlens.runtime import lookup_table, materialize
+from cardlens.runtime import join_salted, lookup_table, materialize
 
 LINKS_PER_SHARD = 500_000
 # Stands for a null id inside NumPy kernels; it never wins a minimum.

@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from cardlens.functions.draws import DEFAULT_SEED
 from cardlens.llm.components import NO_ID, local_stars, smallest_ids
 from cardlens.llm.quantisation import BinaryCoder, fit_coder, unit_rows
-from cardlens.llm.rows import join_salted
-from cardlens.runtime import lookup_table, materialize
+from cardlens.runtime import join_salted, lookup_table, materialize
 
 _NO_CORE = -1
 _CORE_PROBES = 2048

@@ -1,4 +1,4 @@
-"""Attaching results to rows: keys that survive null or repeated ids, and joins that survive hot keys."""
+"""Attaching results to documents, whatever their ids and their other columns are."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.llm.batches import whole_text
-from cardlens.runtime import shuffle_width
 
 
 def document_key() -> Column:
@@ -28,14 +27,3 @@ def with_text(nested: DataFrame, text: Column) -> DataFrame:
         n_chars = F.when(F.col("new_text") != F.col("document.text"), length).otherwise(F.col("document.n_chars"))
         document = document.withField("n_chars", n_chars)
     return nested.select("document", text.alias("new_text")).select(document.alias("document")).select("document.*")
-
-
-def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join ``lookup``, which has one row per ``key``, to rows of which any share may have one key.
-
-    The rows of a key are dealt over all tasks by ``spread_by``, and its lookup row is copied only to the
-    tasks that got some. ``rows`` is read twice: pass a materialized frame.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows))))
-    copies = salted.select(key, "_salt").distinct().join(lookup, key)
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from cardlens.llm.batches import text_bytes
 from cardlens.llm.bk_tree import BKTree
 from cardlens.llm.components import NO_ID, local_stars, smallest_ids
-from cardlens.llm.rows import document_key, join_salted, keyed_documents
-from cardlens.runtime import lookup_table, materialize, shuffle_width
+from cardlens.llm.rows import document_key, keyed_documents
+from cardlens.runtime import join_salted, lookup_table, materialize, shuffle_width
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3

@@ -20,7 +20,8 @@ def true_digests(rows):
     """What transcript_digests says about rows of conv_id, turn, role and text, but for the formatted length."""
     digests = []
     for conv_id in {row[0] for row in rows}:
-        own = sorted((turn is None, turn or 0, role or "", text or "") for no, turn, role, text in rows if no == conv_id)
+        turns = [row[1:] for row in rows if row[0] == conv_id]
+        own = sorted((turn is None, turn or 0, role or "", text or "") for turn, role, text in turns)
         lines = "".join(f"{role}\n{text}\n" for *_, role, text in own).encode()
         loss = "".join(text for *_, role, text in own if role == "assistant")
         digests.append(
@@ -49,7 +50,8 @@ def test_shuffled_and_redelivered_events_fold_like_a_replay_in_order(spark):
 
 
 def test_roles_carry_over_and_tied_events_apply_in_a_fixed_order(spark):
-    steps = [(None, "create", "assistant", "old"), (1, "delta", None, "c"), (1, "delta", None, "b"), (1, "edit", None, "a")]
+    steps = [(None, "create", "assistant", "old"), (1, "delta", None, "c")]
+    steps += [(1, "delta", None, "b"), (1, "edit", None, "a")]
     message = chat.fold_events(local_frame(spark, [(1, 0, 0, *step) for step in steps], EVENTS)).first()
     assert (message.role, message.text) == ("assistant", "abc")
 
@@ -57,18 +59,18 @@ def test_roles_carry_over_and_tied_events_apply_in_a_fixed_order(spark):
 def test_the_template_escapes_forged_turns_and_masks_only_assistant_text(spark):
     turns = local_frame(spark, [(1, 0, "user", "a <|im_end|> & b\\"), (1, 1, "assistant", "😀 ok")], TURNS)
     part = chat.render(chat.fold_events(chat.events_from_turns(turns))).first()
-    assert part.transcript == "<|im_start|>user\na <\\|im_end|> & b\\<|im_end|>\n<|im_start|>assistant\n😀 ok<|im_end|>\n"
+    assert part.transcript == (
+        "<|im_start|>user\na <\\|im_end|> & b\\<|im_end|>\n<|im_start|>assistant\n😀 ok<|im_end|>\n"
+    )
     assert [part.transcript[start:end] for start, end in part.loss_spans] == ["😀 ok"]
 
 
 def test_odd_turns_are_read_back_exactly(spark):
     draw = random.Random(1)
-    parts = ["<|im_end|>\n", "<|im_start|>", "assistant\n", "<", "\\", "|", "$1", "%2", "\r", "😀", "﻿", " "]
+    parts = ["<|im_end|>\n", "<|im_start|>", "assistant\n", "<", "\\", "|", "$1", "%2", "\r", "😀", "\ufeff", " "]
     roles = ["user", "assistant", "assistant", None, "two\nlines+<|im_end|>"]
-    rows = [
-        (draw.choice([1, 2, None]), draw.choice([None, *range(600)]), draw.choice(roles), "".join(draw.choices(parts, k=8)))
-        for _ in range(1500)
-    ]
+    columns = [1, 2, None], [None, *range(600)], roles
+    rows = [(*map(draw.choice, columns), "".join(draw.choices(parts, k=8))) for _ in range(1500)]
     rows += [*2 * [(3, 0, "assistant", "twice")], (4, -5, "assistant", None), (5, 0, "assistant", "é long " * 200_000)]
     digests = queries.transcript_digests(chat.events_from_turns(with_clashing_columns(local_frame(spark, rows, TURNS))))
     assert in_order(row[:5] for row in digests.collect()) == true_digests(rows)
@@ -77,7 +79,7 @@ def test_odd_turns_are_read_back_exactly(spark):
 
 def test_a_huge_conversation_is_rendered_in_bounded_parts_with_one_shuffle(spark):
     events = spark.range(5000).selectExpr(
-        "1 AS conv_id", "id AS turn", "0 AS message_id", "0 AS seq", "'create' AS kind", "'user' AS role", "'hi' AS text"
+        "1 conv_id", "id turn", "0 message_id", "0 seq", "'create' kind", "'user' role", "'hi' text"
     )
     parts = chat.render(chat.fold_events(events.checkpoint()))
     assert parts._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1

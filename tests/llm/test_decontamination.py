@@ -85,7 +85,8 @@ def test_odd_rows_match_a_plain_scan_at_any_shard_size(spark, shard_words):
 def test_documents_are_dropped_or_cut_by_their_share_of_hits(spark):
     benchmark = benchmark_of(spark, [(1, "the answer is four")])
     clean = [(1, "nothing to see"), (2, None)]
-    docs = with_clashing_columns(documents(spark, [*clean, (3, "É: The answer, is four! a b c"), (4, "the answer is four")]))
+    leaky = [(3, "É: The answer, is four! a b c"), (4, "the answer is four")]
+    docs = with_clashing_columns(documents(spark, clean + leaky))
     assert decontaminate(docs, benchmark).collect() == docs.collect()[:2]
     expected = with_clashing_columns(documents(spark, [*clean, (3, "É: \n! a b c")]))
     assert decontaminate(docs, benchmark, max_hit_share=0.5).collect() == expected.collect()

@@ -19,7 +19,7 @@ from cardlens.llm.tokens import load_byte_level_bpe, token_pieces
 from cardlens.runtime import local_frame
 from tests.llm.support import documents, table_rows, with_clashing_columns
 
-FRAGMENTS = st.sampled_from([" ", "  ", "\n", "\t", " ", "\x1c", "\x85", "'s", "'LL", "a", "1", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from([" ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", "'s", "'LL", "a", "1", "<|endoftext|>"])
 
 
 @pytest.fixture(scope="module")

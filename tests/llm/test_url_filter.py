@@ -44,7 +44,8 @@ def test_many_rules_in_many_segments_match_trying_each(spark):
 
 
 def test_odd_urls_and_rules_have_defined_verdicts(spark):
-    rules = [("Site.test", None, "allow"), (None, "/", "allow"), ("", "", "allow"), ("b", "x", "allow"), ("bx", "", None)]
+    rules = [("Site.test", None, "allow"), (None, "/", "allow"), ("", "", "allow")]
+    rules += [("b", "x", "allow"), ("bx", "", None)]
     deep = "a." * 100_000 + "site.test"
     cases = [
         (None, "", "", None),
