@@ -9,9 +9,9 @@ there are), a value byte per key, and the keys themselves.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 from dataclasses import dataclass
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +37,7 @@ _BYTES_PER_ENTRY = 17
 class DigestIndex:
     """A handle on a built index, small enough to travel with every task."""
 
-    name: str
-    segment_bits: int
+    file_names: tuple[str, ...]
 
     @classmethod
     def build(
@@ -55,31 +54,31 @@ class DigestIndex:
         bits = max(1, (size // segment_bytes).bit_length())
 
         def pack(segment: pa.Table) -> pa.Table:
-            return pa.table({"segment": segment["segment"][:1], "content": [Segment.serialise(segment)]})
+            return pa.table({"content": [Segment.serialise(segment)]})
 
         folder = new_work_folder(spark, "digest-index")
         (
             entries.select(F.xxhash64("key").alias("digest"), F.col("key").cast("binary"), "value")
             .withColumn("segment", F.shiftright("digest", 64 - bits))
             .groupBy("segment")
-            .applyInArrow(pack, "segment long, content binary")
+            .applyInArrow(pack, "content binary")
             # The text writer passes bytes through unchanged, and commits them on any file system.
             .withColumn("content", F.col("content").cast("string"))
-            .write.partitionBy("segment")
+            .write.option("maxRecordsPerFile", 1)
             .text(folder, compression="none")
         )
-        spark.sparkContext.addFile(folder, recursive=True)
-        return cls(folder.rpartition("/")[2], bits)
+        files = spark.read.text(folder).inputFiles()
+        for uri in files:
+            spark.sparkContext.addFile(uri)
+        return cls(tuple(uri.rpartition("/")[2] for uri in files))
 
     def lookup(self, keys: Sequence[bytes]) -> np.ndarray:
         """Each key's value, or ``ABSENT``. Call it inside a task."""
         digests = np.fromiter((xxhash.xxh64_intdigest(key, _SEED) for key in keys), np.uint64, len(keys)).view(np.int64)
-        segments = digests >> (64 - self.segment_bits)
         probes, values = pa.array(keys, pa.large_binary()), np.full(len(keys), ABSENT, np.uint8)
-        for segment in np.unique(segments):
-            own = np.flatnonzero(segments == segment)
-            for path in Path(SparkFiles.get(self.name), f"segment={segment}").glob("part-*"):
-                values[own] = Segment(np.memmap(path, mode="r")).lookup(digests[own], probes.take(own))
+        for path in map(SparkFiles.get, self.file_names):
+            if os.path.getsize(path):
+                values |= Segment(np.memmap(path, mode="r")).lookup(digests, probes)
         return values
 
 
@@ -102,8 +101,10 @@ class Segment:
 
     def lookup(self, digests: np.ndarray, keys: pa.Array) -> np.ndarray:
         """Find the digests by binary search, then compare the stored keys, since digests can collide."""
-        first, beyond = np.searchsorted(self._digests, digests), np.searchsorted(self._digests, digests, side="right")
-        probe, entry = expand_ranges(first, beyond)
+        in_range = np.flatnonzero((digests >= self._digests[0]) & (digests <= self._digests[-1]))
+        first, beyond = (np.searchsorted(self._digests, digests[in_range], side) for side in ("left", "right"))
+        hit, entry = expand_ranges(first, beyond)
+        probe = in_range[hit]
         confirmed = pc.equal(keys.take(probe), self._keys.take(entry)).to_numpy(zero_copy_only=False)
         values = np.full(len(digests), ABSENT, np.uint8)
         values[probe[confirmed]] = self._values[entry[confirmed]]

@@ -39,7 +39,7 @@ def test_many_rules_in_many_segments_match_trying_each(spark):
         expected.append((no, host, path, *max(fitting, default=(0, 0, None, "allow"))[2:]))
     pages = local_frame(spark, [(no, f"https://{host}{path}?q") for no, (host, path) in enumerate(addresses)], PAGES)
     indexed = UrlRules.of(local_frame(spark, rules, RULES), segment_bytes=1000)
-    assert indexed.index.segment_bits > 2
+    assert len(indexed.index.file_names) > 4
     assert in_order(indexed.judge(pages).collect()) == in_order(expected)
 
 
