@@ -2,7 +2,7 @@
 
 An event log has one row per event:
 
-* ``conv_id``, ``turn`` and ``message_id`` name a message; messages are ordered by the last two, nulls last;
+* ``conv_id``, ``turn`` and ``message_id`` name a message; ``message_id`` tells apart those of one turn;
 * ``seq`` orders the events of a message, nulls first;
 * ``kind`` is ``create``, ``edit`` or ``regenerate`` (the message starts afresh from ``text``), ``delta`` (``text``
   is appended) or ``delete``;
@@ -33,13 +33,12 @@ _MESSAGE = [*_PART, "turn", "message_id"]
 def events_from_turns(turns: DataFrame) -> DataFrame:
     """A log with one ``create`` event per row of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Every row is a message, repeated ones too. Rows that share a turn are ordered by role, then by text.
+    Every row is a message, repeated ones too.
     """
-    tie_break = Window.partitionBy("conv_id", "turn").orderBy(whole_text("role"), whole_text())
     return turns.select(
         "conv_id",
         "turn",
-        F.row_number().over(tie_break).alias("message_id"),
+        F.monotonically_increasing_id().alias("message_id"),
         F.lit(0).alias("seq"),
         F.lit(CREATE).alias("kind"),
         "role",
@@ -47,6 +46,11 @@ def events_from_turns(turns: DataFrame) -> DataFrame:
     )
 
 
+def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The number of the part that an event's or a message's ``turn`` belongs to."""
+    return F.floor(F.col("turn") / turns_per_part)
+
+
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The final messages: ``conv_id``, ``part``, ``turn``, ``message_id``, ``role`` and ``text``.
 
@@ -61,7 +65,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     return (
         events.where(F.col("kind").isin(*KINDS))
         .select("conv_id", "turn", "message_id", "seq", "kind", "role", whole_text().alias("text"))
-        .withColumns({"part": F.floor(F.col("turn") / turns_per_part), "step": step})
+        .withColumns({"part": part_of_turn(turns_per_part), "step": step})
         .select(*_MESSAGE, "role", "step")
         .repartition(*_PART)
         .withColumn("last_start", last_start)
@@ -80,15 +84,16 @@ def render(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
     """One row per part of a conversation: ``conv_id``, ``part``, ``transcript`` and ``loss_spans``.
 
     A turn is ``<|im_start|>``, the URL-encoded role, a line break, the escaped text, ``<|im_end|>`` and a line
-    break. A conversation is its parts in order, the null part last. ``loss_spans`` cover the texts of
-    ``trained_role`` and nothing else, in code points of the part's transcript.
+    break. Messages are ordered by turn, then by role and text. A conversation is its parts in order; null turns
+    form the null part, which comes last. ``loss_spans`` cover the texts of ``trained_role`` and nothing else, in
+    code points of the part's transcript.
     """
-    order = [F.col("turn"), F.col("message_id").asc_nulls_last()]
+    order = ["turn", "role", "text"]
     so_far = Window.partitionBy(*_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rendered = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), "body", F.lit(TURN_END))
     loss = span(F.col("body_end") - F.length("body"), F.col("body_end"))
     return (
-        messages.select(*_MESSAGE, "role", escape(F.col("text")).alias("body"))
+        messages.select(*_MESSAGE, "role", "text", escape(F.col("text")).alias("body"))
         .withColumn("body_end", F.sum(F.length(rendered)).over(so_far) - len(TURN_END))
         .groupBy(*_PART)
         .agg(

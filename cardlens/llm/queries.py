@@ -111,30 +111,43 @@ def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def transcript_digests(events: DataFrame) -> DataFrame:
     """Per conversation of an event log: digests of the turns and the loss text, read back from its transcript.
 
-    A SHA-256 cannot be computed in pieces, so this audit, unlike the rendering, gathers each conversation's parts.
+    A conversation of one part is hashed where it is rendered. A SHA-256 cannot be computed in pieces, so this
+    audit, unlike the rendering, gathers the parts of a longer one.
     """
-    parts = chat.render(chat.fold_events(events)).withColumn("turns", chat.read_turns(F.col("transcript")))
+
+    def hashed_if(condition: Column, text: Column) -> Column:
+        return F.when(condition, F.sha2(text, 256)).otherwise(text)
+
+    part, is_whole = chat.part_of_turn(), F.col("is_whole").eqNullSafe(True)
+    extents = events.groupBy("conv_id").agg(
+        F.min(part).alias("part"), ((F.min(part) == F.max(part)) & F.every(part.isNotNull())).alias("is_whole")
+    )
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     read_back = F.struct(
         F.col("part").isNull().alias("is_last"),
         "part",
-        F.array_join(lines, "").alias("lines"),
-        F.array_join(chat.read_loss_texts(F.col("transcript"), F.col("loss_spans")), "").alias("loss"),
+        hashed_if(is_whole, F.array_join(lines, "")).alias("lines"),
+        hashed_if(is_whole, F.col("loss")).alias("loss"),
     )
     return (
-        parts.groupBy("conv_id")
+        chat.render(chat.fold_events(events))
+        .join(extents, ["conv_id", "part"], "left")
+        .withColumn("turns", chat.read_turns(F.col("transcript")))
+        .withColumn("loss", F.array_join(chat.read_loss_texts(F.col("transcript"), F.col("loss_spans")), ""))
+        .groupBy("conv_id")
         .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
+            F.max("is_whole").alias("is_whole"),
             F.sort_array(F.collect_list(read_back)).alias("parts"),
+            F.sum(F.size("turns")).alias("n_turns"),
+            F.sum(F.length("loss")).alias("loss_chars"),
             F.sum(F.length("transcript")).alias("formatted_chars"),
         )
-        .withColumn("loss", F.array_join("parts.loss", ""))
         .select(
             "conv_id",
             "n_turns",
-            F.sha2(F.array_join("parts.lines", ""), 256).alias("turns_sha256"),
-            F.length("loss").cast("long").alias("loss_chars"),
-            F.sha2("loss", 256).alias("loss_sha256"),
+            hashed_if(~is_whole, F.array_join("parts.lines", "")).alias("turns_sha256"),
+            "loss_chars",
+            hashed_if(~is_whole, F.array_join("parts.loss", "")).alias("loss_sha256"),
             "formatted_chars",
         )
     )
