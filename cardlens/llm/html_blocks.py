@@ -30,6 +30,10 @@ _FURNITURE_WORDS = frozenset(
 )
 # Elements and words that mark content, the more specific ranking higher.
 _CONTENT_RANKS = {"main": 1, "content": 1, "article": 2, "entry": 2, "post": 2, "story": 2}
+# A name with one of these, such as "post-title", marks a detail of the content and not its extent.
+_DETAIL_WORDS = frozenset("author byline card date heading headline image info link list meta teaser title".split())
+# Marked content without the headline is believed only if it holds this share of the page's prose.
+_MIN_CONTENT_SHARE = 0.2
 # Class names that describe an element's topic or surroundings, and not the element.
 _INCIDENTAL_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
@@ -60,6 +64,7 @@ class _Furniture:
     """An element marked as furniture. It is a mere wrapper if it turns out to hold the page's content."""
 
     outer: _Furniture | None
+    outer_rank: int
     may_be_wrapper: bool
     is_header: bool
     is_wrapper: bool = False
@@ -87,6 +92,17 @@ def text_blocks(html: str) -> list[Block]:
     return splitter.finish()
 
 
+def _best_content_rank(blocks: list[Block]) -> int:
+    """The highest rank whose blocks hold a top heading or a fair share of the words outside links."""
+    prose, has_headline = Counter(), set()
+    for block in blocks:
+        prose[block.content_rank] += block.n_words * (1 - block.link_density)
+        if block.heading_rank == len(_HEADINGS) and block.link_density < 1:
+            has_headline.add(block.content_rank)
+    enough = _MIN_CONTENT_SHARE * prose.total()
+    return max((rank for rank, n_words in prose.items() if rank in has_headline or n_words >= enough), default=0)
+
+
 class _Splitter(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -128,21 +144,20 @@ class _Splitter(HTMLParser):
         self._end_block()
         for element in self._furniture:
             element.applies = not element.is_wrapper or (element.outer is not None and element.outer.applies)
-        in_furniture = [scope.furniture is not None and scope.furniture.applies for *_, scope in self._blocks]
-        ranks = [scope.content_rank for (*_, scope), inside in zip(self._blocks, in_furniture) if not inside]
-        best_rank = max(ranks, default=0)
-        return [
+        blocks = [
             Block(
                 text,
                 n_words,
-                min(n_linked / n_words, 1.0),
-                scope.heading_rank,
-                int(inside),
-                scope.content_rank,
-                max(best_rank - scope.content_rank, 0),
+                link_density=min(n_linked / n_words, 1.0),
+                heading_rank=scope.heading_rank,
+                in_furniture=int(scope.furniture is not None and scope.furniture.applies),
+                content_rank=scope.content_rank,
+                content_gap=0,
             )
-            for (text, n_words, n_linked, scope), inside in zip(self._blocks, in_furniture)
+            for text, n_words, n_linked, scope in self._blocks
         ]
+        best = _best_content_rank([block for block in blocks if not block.in_furniture])
+        return [one._replace(content_gap=best - one.content_rank) if one.content_rank < best else one for one in blocks]
 
     def _scope(self, tag: str, attributes: dict[str, str]) -> _Scope:
         _, hidden, linked, heading_rank, rank, furniture = self._scopes[-1]
@@ -155,18 +170,21 @@ class _Splitter(HTMLParser):
                 words = {word.lower() for word in _NAME_WORD.findall(_INCIDENTAL_NAME.sub("", names))}
 
         if tag in _FURNITURE_TAGS or tag == "form" or words & _FURNITURE_WORDS:
-            furniture = _Furniture(furniture, tag not in _FURNITURE_TAGS, rank == 2 and "header" in {tag, *words})
+            is_header = rank > 0 and {tag, *words} & _FURNITURE_WORDS == {"header"}
+            furniture = _Furniture(furniture, rank, tag not in _FURNITURE_TAGS, is_header)
             self._furniture.append(furniture)
+            marks = {tag}
         else:
-            rank = max(rank, *(_CONTENT_RANKS.get(name, 0) for name in (tag, *words)))
+            marks = {tag} if words & _DETAIL_WORDS or tag == "p" or tag in _HEADINGS else {tag, *words}
+        rank = max([rank, *(_CONTENT_RANKS.get(mark, 0) for mark in marks)])
         if tag in _HEADINGS:
             heading_rank = 7 - int(tag[1])
             # The headline in an article's own header belongs to the article.
             if furniture is not None and furniture.is_header:
                 furniture = furniture.outer
-        if tag == "main" or (tag == "h1" and rank > 0):
+        if tag in ("main", "h1"):
             wrapper = furniture
-            while wrapper is not None and wrapper.may_be_wrapper and not wrapper.is_wrapper:
+            while wrapper and wrapper.may_be_wrapper and not wrapper.is_wrapper and wrapper.outer_rank < rank:
                 wrapper.is_wrapper, wrapper = True, wrapper.outer
         return _Scope(tag, hidden, linked or (tag == "a" and "href" in attributes), heading_rank, rank, furniture)
 

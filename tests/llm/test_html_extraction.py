@@ -28,6 +28,9 @@ LAYOUTS = [
     f"<div>{MENU}</div><div>{BODY}</div><div>{MENU}</div><div>All rights reserved</div>",
     f"<table><tr><td>{MENU}<td>{BODY}<tr><td><a href='/t'>Terms of use</a></table>",
     f"<title>x</title><main>{BODY}<p hidden>{OTHER}<script>'<p>no'</script><!-- <p>no --><style>p{{}}</style><a hre",
+    BODY.replace("<h1>", '<div class="post-title"><h1>').replace("</h1>", "</h1></div>"),
+    f'<div id="content">{BODY}</div><aside><article><h2>Also</h2>{OTHER}</article></aside>',
+    f'<main class="beside-nav"><div class="promo"><h1>Sale</h1>{OTHER}</div>{BODY}<h3 class="comments-header">3</h3>',
     BODY,
 ]
 
