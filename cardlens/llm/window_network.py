@@ -2,7 +2,8 @@
 
 The neighbours' embeddings are concatenated and pass through one tanh layer. The output is factored into a
 token's class and its place in the class, so each prediction is exactly normalised at the cost of two small
-softmaxes. Token 0 is padding: it fills the windows at the ends of a document and is never predicted.
+softmaxes. The most frequent tokens are classes of their own, and need only the first. Token 0 is padding: it fills
+the windows at the ends of a document and is never predicted.
 """
 
 from __future__ import annotations
@@ -27,13 +28,14 @@ class WindowNetwork:
     radius: int = 2
     embedding_size: int = 16
     hidden_size: int = 32
-    n_classes: int = 64
-    class_size: int = 64
+    n_frequent: int = 16
+    n_classes: int = 48
+    class_size: int = 85
 
     @property
     def n_tokens(self) -> int:
         """How many token ids there are, padding included."""
-        return self.n_classes * self.class_size
+        return self.n_frequent + self.n_classes * self.class_size
 
     def initial_weights(self, counts: np.ndarray, seed: int) -> np.ndarray:
         """Weights that predict the given token frequencies, whatever the context."""
@@ -42,9 +44,10 @@ class WindowNetwork:
         embeddings, mixing, classes, members = self._layers(weights)
         embeddings[:] = random.normal(0, 0.5, embeddings.shape)
         mixing[:] = random.normal(0, len(mixing) ** -0.5, mixing.shape)
-        smoothed = (np.pad(counts, (0, self.n_tokens - len(counts))) + 0.01).reshape(self.n_classes, -1)
-        classes[:, 0] = np.log(smoothed.sum(axis=1) / smoothed.sum())
-        members[:, :, 0] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+        smoothed = np.pad(counts, (0, self.n_tokens - len(counts))) + 0.01
+        by_class = smoothed[self.n_frequent :].reshape(self.n_classes, -1)
+        classes[:, 0] = np.log(np.append(smoothed[: self.n_frequent], by_class.sum(axis=1)) / smoothed.sum())
+        members[:, :, 0] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
         return weights
 
     def log_probabilities(self, weights: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -74,35 +77,41 @@ class WindowNetwork:
     def evaluate(self, weights: np.ndarray, rows: np.ndarray, gradient: np.ndarray | None = None) -> np.ndarray:
         """The log-probabilities of the rows' tokens. A zeroed ``gradient`` gets that of their negated sum."""
         embeddings, mixing, classes, members = self._layers(weights)
-        windows = sliding_window_view(rows, 2 * self.radius + 1, axis=1).reshape(-1, 2 * self.radius + 1)
-        # Sorted by class, the windows of each class are one slice and meet its weights in one product.
-        order = np.flatnonzero(windows[:, self.radius] != PADDING)
-        order = order[np.argsort((windows[order, self.radius] // self.class_size).astype(np.uint16), kind="stable")]
-        chosen = windows.take(order, axis=0)
-        target_class, target_member = np.divmod(chosen[:, self.radius], self.class_size)
-        context = np.delete(chosen, self.radius, axis=1)
+        targets = rows[:, self.radius : -self.radius].ravel()
+        # Sorted by token, the targets of each class are one slice and meet its weights in one product.
+        order = np.argsort(targets.astype(np.min_scalar_type(self.n_tokens)), kind="stable")
+        order = order[np.count_nonzero(targets == PADDING) :]
+        tokens = targets[order]
+        in_classes = slice(np.searchsorted(tokens, self.n_frequent), None)
+        target_class, target_member = np.divmod(tokens[in_classes] - self.n_frequent, self.class_size)
+        tokens[in_classes] = self.n_frequent + target_class
         class_slices = list(_runs(target_class))
+        sides = [rows[:, skip : skip + _ROW_TOKENS] for skip in range(2 * self.radius + 1) if skip != self.radius]
+        context = np.stack([side.ravel()[order] for side in sides], axis=1).ravel()
 
-        inputs = embeddings.take(context.ravel(), axis=0).reshape(len(order), len(mixing))
+        inputs = embeddings.take(context, axis=0).reshape(len(order), len(mixing))
         hidden = np.tanh(inputs @ mixing)
         hidden[:, 0] = 1  # the constant unit that carries the output biases
-        class_scores, member_scores = classes @ hidden.T, np.empty((self.class_size, len(order)), weights.dtype)
+        classed = hidden[in_classes]
+        class_scores, member_scores = classes @ hidden.T, np.empty((self.class_size, len(classed)), weights.dtype)
         for no, own in class_slices:
-            np.matmul(members[no], hidden[own].T, out=member_scores[:, own])
+            np.matmul(members[no], classed[own].T, out=member_scores[:, own])
 
-        result = np.zeros(len(windows))
+        result = np.zeros(len(targets))
         wants_errors = gradient is not None
-        result[order] = _log_softmax(class_scores, target_class, wants_errors)
-        result[order] += _log_softmax(member_scores, target_member, wants_errors)
+        result[order] = _log_softmax(class_scores, tokens, wants_errors)
+        result[order[in_classes]] += _log_softmax(member_scores, target_member, wants_errors)
         if wants_errors:
             to_embeddings, to_mixing, to_classes, to_members = self._layers(gradient)
             to_classes[:], to_hidden = class_scores @ hidden, class_scores.T @ classes
+            to_classed = to_hidden[in_classes]
             for no, own in class_slices:
-                to_members[no] = member_scores[:, own] @ hidden[own]
-                to_hidden[own] += member_scores[:, own].T @ members[no]
+                to_members[no] = member_scores[:, own] @ classed[own]
+                to_classed[own] += member_scores[:, own].T @ members[no]
             to_hidden *= 1 - np.square(hidden)
             to_mixing[:] = inputs.T @ to_hidden
-            cells = context.reshape(-1, 1).astype(np.int64) * self.embedding_size + np.arange(self.embedding_size)
+            # NumPy's unbuffered addition is fast only in one dimension.
+            cells = np.arange(embeddings.size).reshape(embeddings.shape).take(context, axis=0)
             np.add.at(to_embeddings.reshape(-1), cells.ravel(), (to_hidden @ mixing.T).ravel())
         return result
 
@@ -111,7 +120,7 @@ class WindowNetwork:
         return [
             (self.n_tokens, self.embedding_size),
             (2 * self.radius * self.embedding_size, self.hidden_size),
-            (self.n_classes, self.hidden_size),
+            (self.n_frequent + self.n_classes, self.hidden_size),
             (self.n_classes, self.class_size, self.hidden_size),
         ]
 

@@ -11,7 +11,7 @@ from cardlens.llm.lm_scoring import fit_masked_model
 from cardlens.llm.window_network import WindowNetwork
 from tests.llm.support import documents, table_rows, with_clashing_columns
 
-TINY = WindowNetwork(radius=2, embedding_size=3, hidden_size=5, n_classes=3, class_size=4)
+TINY = WindowNetwork(radius=2, embedding_size=3, hidden_size=5, n_frequent=3, n_classes=3, class_size=4)
 
 
 @pytest.fixture(scope="module")
@@ -32,8 +32,8 @@ def test_batches_equal_predicting_each_token_on_its_own(weights):
         hidden = np.tanh(embeddings[padded[[place, place + 1, place + 3, place + 4]]].ravel() @ mixing)
         hidden[0] = 1
         of_class, within = np.exp(classes @ hidden), np.exp(members @ hidden)
-        probabilities = (of_class / of_class.sum())[:, None] * within / within.sum(axis=1, keepdims=True)
-        expected.append(math.log(probabilities.ravel()[token]) if token else 0)
+        odds = np.append(of_class[:3], of_class[3:, None] * within / within.sum(axis=1, keepdims=True))
+        expected.append(math.log(odds[token] / odds.sum()) if token else 0)
     assert TINY.log_probabilities(weights, tokens) == pytest.approx(expected)
 
 
@@ -73,7 +73,8 @@ def test_held_out_documents_beat_their_scrambled_letters(model, data_dir):
 
 def test_odd_rows_have_defined_scores(spark, model):
     rows = [(1, None), (2, " \n"), (None, "The end."), (3, "é😀 of " * 400_000), *2 * [(4, "the END .")]]
-    empty, blank, short, long, *repeats = model.score(with_clashing_columns(documents(spark, rows)).coalesce(1)).collect()
+    docs = with_clashing_columns(documents(spark, rows)).coalesce(1)
+    empty, blank, short, long, *repeats = model.score(docs).collect()
     assert empty[1:] == blank[1:] == (0, 0.0, None)
     assert (short.n_tokens, long.n_tokens) == (3, 800_000) and math.isfinite(long.pseudo_perplexity)
     assert [row.log_likelihood for row in repeats] == pytest.approx(2 * [short.log_likelihood], rel=1e-5)
