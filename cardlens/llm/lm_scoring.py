@@ -23,6 +23,7 @@ from cardlens.functions.draws import DEFAULT_SEED
 from cardlens.llm.batches import VECTOR_SLICES, portions, sum_of_slices, text_bytes, vector_slices
 from cardlens.llm.window_network import PADDING, WindowNetwork
 from cardlens.llm.words import Words, split_words
+from cardlens.runtime import materialize
 
 _RARE = 1
 _END_OF_WORD = ord(" ")
@@ -144,7 +145,8 @@ def _frequent_words(texts: DataFrame, size: int) -> tuple[pa.Array, np.ndarray]:
                 yield pa.record_batch({"word": [b""], "n": [len(words)]})
 
     totals = texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    (_, total), *frequent = totals.orderBy(F.desc("n"), "word").limit(size + 1).collect() or [(b"", 0)]
+    # Collected directly, the best words of every partition would be merged here instead of on an executor.
+    (_, total), *frequent = materialize(totals.orderBy(F.desc("n"), "word").limit(size + 1)).collect() or [(b"", 0)]
     counts = [row.n for row in frequent]
     vocabulary = pa.array([bytes(row.word) for row in frequent], pa.large_binary())
     return vocabulary, np.array([0, total - sum(counts), *counts])
