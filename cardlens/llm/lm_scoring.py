@@ -144,9 +144,15 @@ def _frequent_words(texts: DataFrame, size: int) -> tuple[pa.Array, np.ndarray]:
                 # The empty word carries the total, and so comes first among the frequent ones.
                 yield pa.record_batch({"word": [b""], "n": [len(words)]})
 
-    totals = texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    # Collected directly, the best words of every partition would be merged here instead of on an executor.
-    (_, total), *frequent = materialize(totals.orderBy(F.desc("n"), "word").limit(size + 1)).collect() or [(b"", 0)]
+    totals = materialize(texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    # Knowing the lowest count that gets in spares every partition from sending a whole vocabulary of its own.
+    lowest, n_words = 0, 0
+    for lowest, n_tied in totals.groupBy("n").count().orderBy(F.desc("n")).take(size + 1):
+        n_words += n_tied
+        if n_words > size:
+            break
+    best = totals.where(F.col("n") >= lowest).orderBy(F.desc("n"), "word").take(size + 1)
+    (_, total), *frequent = best or [(b"", 0)]
     counts = [row.n for row in frequent]
     vocabulary = pa.array([bytes(row.word) for row in frequent], pa.large_binary())
     return vocabulary, np.array([0, total - sum(counts), *counts])
