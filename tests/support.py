@@ -17,6 +17,25 @@ def run_sql(data_dir, statement):
         return connection.sql(statement).to_arrow_table()
 
 
+def lose_executor_state_after_every_action(spark, monkeypatch):
+    """Imitate lost executors by dropping all shuffle files and cached blocks."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def followed_by_a_loss(action):
+        def act(*args, **kwargs):
+            result = action(*args, **kwargs)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+                environment.blockManager().master().removeRdd(rdd_id, True)
+            return result
+
+        return act
+
+    frame_type = type(spark.range(0))
+    for name in ("checkpoint", "collect", "count", "toArrow"):
+        monkeypatch.setattr(frame_type, name, followed_by_a_loss(getattr(frame_type, name)))
+
+
 def _sort_key(value):
     if isinstance(value, (list, tuple)):
         return (1, [_sort_key(item) for item in value])
