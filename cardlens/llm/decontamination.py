@@ -1,7 +1,7 @@
 """Finding and removing benchmark passages in training documents, with an FM-index per shard.
 
 Each task indexes its documents a shard at a time, searches every benchmark window backwards in the shard,
-locates the occurrences and merges them into removal spans. The corpus is read once and never shuffled.
+locates the occurrences and merges them into removal spans. The corpus is never shuffled.
 """
 
 from __future__ import annotations
@@ -14,32 +14,29 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from cardlens.llm.batches import expand_ranges, portions, text_bytes
 from cardlens.llm.fm_index import FMIndex
 from cardlens.llm.rows import with_text
 from cardlens.llm.spans import replace_spans
 from cardlens.llm.words import Words, split_words
+from cardlens.runtime import materialize
 
 WINDOW_WORDS = 10
 SHARD_WORDS = 1 << 19
-MAX_BENCHMARK_BYTES = 32 << 20
+PART_BYTES = 16 << 20
 
 _BYTES_PER_WORD = 4
-_FINDING_DDL = "n_words long, n_hit long, item_ids array<string>, spans array<struct<start: long, end: long>>"
+_RANGES = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _FINDING = pa.struct(
-    {
-        "n_words": pa.int64(),
-        "n_hit": pa.int64(),
-        "item_ids": pa.list_(pa.string()),
-        "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
-    }
+    {"n_words": pa.int64(), "n_hit": pa.int64(), "item_ids": pa.list_(pa.string()), "spans": _RANGES, "runs": _RANGES}
 )
 
 
 @dataclass(frozen=True)
-class Benchmark:
-    """The windows to search for. Window ``i`` is ``lengths[i]`` symbols from ``starts[i]``, of item ``items[i]``."""
+class Windows:
+    """What one pass searches for. Window ``i`` is ``lengths[i]`` symbols from ``starts[i]``, of item ``items[i]``."""
 
     vocabulary: pa.Array
     symbols: np.ndarray
@@ -48,25 +45,33 @@ class Benchmark:
     items: np.ndarray
     item_ids: list[str | None]
 
-    @classmethod
-    def of(cls, items: DataFrame, window_words: int = WINDOW_WORDS, max_bytes: int = MAX_BENCHMARK_BYTES) -> Benchmark:
-        """Every run of ``window_words`` words in the ``text`` of the items; a shorter item is one window.
-
-        A null text or one without words has no window. An item with a null ``item_id`` hits words but is not
-        named in findings. The windows are sent to every executor, so more than ``max_bytes`` are an error:
-        apply such a suite in several parts.
-        """
-        distinct = items.select(F.col("item_id").cast("string"), text_bytes().alias("text")).distinct()
-        size = distinct.agg(F.sum(F.octet_length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0)))).first()[0]
-        if (size or 0) > max_bytes:
-            raise ValueError(f"the benchmark has {size} bytes; at most {max_bytes} are sent to the executors")
-        rows = distinct.collect()
-        words = split_words([bytes(row.text) for row in rows])
-        vocabulary = words.values.unique()
-        lengths = np.minimum(np.diff(words.bounds), window_words)
-        item, starts = expand_ranges(words.bounds[:-1], words.bounds[1:] - np.maximum(lengths - 1, 0))
-        windows = (column.astype(np.int32) for column in (starts, lengths[item], item))
-        return cls(vocabulary, words.numbers(vocabulary), *windows, [row.item_id for row in rows])
+
+@dataclass(frozen=True)
+class Benchmark:
+    """Test items with ``item_id`` and ``text``. Every run of ``window_words`` words is a window, as is a shorter item.
+
+    A null text or one without words has no window. An item with a null id hits words but is not named in findings.
+    Windows are sent to every executor, so a suite of more than ``part_bytes`` is searched in parts of about that
+    size, with one pass over the corpus for each.
+    """
+
+    items: DataFrame
+    window_words: int = WINDOW_WORDS
+    part_bytes: int = PART_BYTES
+
+    def parts(self) -> Iterator[Windows]:
+        """The windows of one part after another."""
+        items = self.items.select(F.col("item_id").cast("string"), text_bytes().alias("text")).distinct()
+        size = items.agg(F.sum(F.octet_length("text") + F.zeroifnull(F.octet_length("item_id")))).first()[0]
+        n_parts = (size or 0) // self.part_bytes + 1
+        for part in range(n_parts):
+            rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part).collect()
+            words = split_words([bytes(row.text) for row in rows])
+            vocabulary = words.values.unique()
+            lengths = np.minimum(np.diff(words.bounds), self.window_words)
+            item, starts = expand_ranges(words.bounds[:-1], words.bounds[1:] - np.maximum(lengths - 1, 0))
+            windows = (column.astype(np.int32) for column in (starts, lengths[item], item))
+            yield Windows(vocabulary, words.numbers(vocabulary), *windows, [row.item_id for row in rows])
 
 
 def find_contamination(docs: DataFrame, benchmark: Benchmark, shard_words: int = SHARD_WORDS) -> DataFrame:
@@ -77,7 +82,8 @@ def find_contamination(docs: DataFrame, benchmark: Benchmark, shard_words: int =
     ``spans`` the maximal runs of hit words, in code points. A null text has no words. Each row is judged on its
     own, so null and repeated ids change nothing. Larger shards suit larger benchmarks and give the same result.
     """
-    return docs.select("doc_id", _finding(benchmark, shard_words).alias("found")).select("doc_id", "found.*")
+    searched = _searched(docs.select("doc_id", "text"), benchmark, shard_words)
+    return searched.select("document.doc_id", "found.*").drop("runs")
 
 
 def decontaminate(docs: DataFrame, benchmark: Benchmark, max_hit_share: float = 0.0) -> DataFrame:
@@ -85,34 +91,40 @@ def decontaminate(docs: DataFrame, benchmark: Benchmark, max_hit_share: float =
 
     By default one hit drops a document. A cut leaves a line break; clean documents stay as they are.
     """
-    return with_text(
-        docs.select(F.struct("*").alias("document"), _finding(benchmark, SHARD_WORDS).alias("found")).where(
-            F.col("found.n_hit") <= max_hit_share * F.col("found.n_words")
-        ),
-        replace_spans(F.col("document.text"), F.col("found.spans"), "\n"),
-    )
+    kept = _searched(docs, benchmark, SHARD_WORDS).where(F.col("found.n_hit") <= max_hit_share * F.col("found.n_words"))
+    return with_text(kept, replace_spans(F.col("document.text"), F.col("found.spans"), "\n"))
+
+
+def _searched(docs: DataFrame, benchmark: Benchmark, shard_words: int) -> DataFrame:
+    """Each ``document`` with what was ``found`` in it. Every part of the benchmark adds to the earlier ones' hits."""
+    searched = docs.select(F.struct("*").alias("document"), F.lit(None).cast(from_arrow_type(_FINDING)).alias("found"))
+    for part, windows in enumerate(benchmark.parts()):
+        searched = (materialize(searched) if part else searched).withColumn("found", _finding(windows, shard_words))
+    return searched
 
 
-def _finding(benchmark: Benchmark, shard_words: int) -> Column:
-    @F.arrow_udf(_FINDING_DDL)
-    def search_shards(texts: pa.Array) -> pa.Array:
-        shards = portions(texts, _BYTES_PER_WORD * shard_words)
-        return pa.array([row for shard in shards for row in _findings(shard, benchmark, shard_words)], _FINDING)
+def _finding(windows: Windows, shard_words: int) -> Column:
+    @F.arrow_udf(from_arrow_type(_FINDING))
+    def search_shards(texts: pa.Array, so_far: pa.Array) -> pa.Array:
+        found = []
+        for shard in portions(texts, _BYTES_PER_WORD * shard_words):
+            found += _findings(shard, so_far.slice(len(found), len(shard)).to_pylist(), windows, shard_words)
+        return pa.array(found, _FINDING)
 
     # Without the mark, a filter on the result would be pushed down as a second search.
-    return search_shards.asNondeterministic()(text_bytes())
+    return search_shards.asNondeterministic()(text_bytes("document.text"), "found")
 
 
-def _findings(texts: Sequence[bytes], benchmark: Benchmark, shard_words: int) -> Iterator[tuple]:
+def _findings(texts: Sequence[bytes], so_far: list[dict | None], windows: Windows, shard_words: int) -> Iterator[tuple]:
     words = split_words(texts)
     # Words that no item uses cannot be part of a match, so they share the symbol 0.
-    symbols = words.numbers(benchmark.vocabulary)
+    symbols = words.numbers(windows.vocabulary)
     is_hit, items_of = np.zeros(len(symbols), bool), defaultdict(set)
-    longest = int(benchmark.lengths.max(initial=0))
+    longest = int(windows.lengths.max(initial=0))
     # Only a very long document fills more than one shard. Shards overlap by a window, so nothing is missed.
     for first in range(0, len(symbols), shard_words):
-        index = FMIndex(symbols[first : first + shard_words + longest], len(benchmark.vocabulary) + 1)
-        phrases, starts, ends, phrase_items = _occurrences(index, benchmark)
+        index = FMIndex(symbols[first : first + shard_words + longest], len(windows.vocabulary) + 1)
+        phrases, starts, ends, phrase_items = _occurrences(index, windows)
         starts, ends = starts + first, ends + first
         owners = np.searchsorted(words.bounds, starts, side="right") - 1
         inside = ends <= words.bounds[owners + 1]
@@ -120,30 +132,35 @@ def _findings(texts: Sequence[bytes], benchmark: Benchmark, shard_words: int) ->
         for owner, phrase in np.unique(np.stack([owners[inside], phrases[inside]], axis=1), axis=0).tolist():
             items_of[owner] |= phrase_items[phrase]
 
-    for no, n_words in enumerate(np.diff(words.bounds).tolist()):
+    for no, (hits, earlier) in enumerate(zip(np.split(is_hit, words.bounds[1:-1]), so_far)):
+        if earlier and earlier["runs"]:
+            items_of[no].update(earlier["item_ids"])
+            for run in earlier["runs"]:
+                hits[run["start"] : run["end"]] = True
         if no in items_of:
-            hits = is_hit[words.bounds[no] : words.bounds[no + 1]]
-            yield n_words, int(hits.sum()), sorted(items_of[no] - {None}), _spans(texts[no], words, no, hits)
+            runs = np.flatnonzero(np.diff(hits, prepend=False, append=False)).reshape(-1, 2)
+            ranges = (list(map(tuple, edges.tolist())) for edges in (_spans(texts[no], words, no, runs), runs))
+            yield len(hits), int(hits.sum()), sorted(items_of[no] - {None}), *ranges
         else:
-            yield n_words, 0, [], []
+            yield len(hits), 0, [], [], []
 
 
-def _occurrences(index: FMIndex, benchmark: Benchmark) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[set]]:
+def _occurrences(index: FMIndex, windows: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[set]]:
     """The phrase, start and end of every occurrence, and each phrase's items. Equal windows are one phrase."""
-    first_rows, end_rows = index.search(benchmark.symbols, benchmark.starts, benchmark.lengths)
+    first_rows, end_rows = index.search(windows.symbols, windows.starts, windows.lengths)
     items_of = defaultdict(set)
     for window in np.flatnonzero(first_rows < end_rows):
-        phrase = first_rows[window], end_rows[window], benchmark.lengths[window]
-        items_of[phrase].add(benchmark.item_ids[benchmark.items[window]])
+        phrase = first_rows[window], end_rows[window], windows.lengths[window]
+        items_of[phrase].add(windows.item_ids[windows.items[window]])
     first_rows, end_rows, lengths = np.array(list(items_of), np.int64).reshape(-1, 3).T
     phrases, rows = expand_ranges(first_rows, end_rows)
     starts = index.locate(rows)
     return phrases, starts, starts + lengths[phrases], list(items_of.values())
 
 
-def _spans(text: bytes, words: Words, no: int, hits: np.ndarray) -> list[tuple[int, int]]:
-    run_starts, run_ends = np.flatnonzero(np.diff(hits, prepend=False, append=False)).reshape(-1, 2).T
+def _spans(text: bytes, words: Words, no: int, runs: np.ndarray) -> np.ndarray:
+    """Ranges of the words of text ``no`` as ranges of its code points."""
     word_starts, word_ends = words.byte_ranges(no)
     continuations = np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 == 0x80)
-    edges = np.stack([word_starts[run_starts], word_ends[run_ends - 1]], axis=1)
-    return list(map(tuple, (edges - np.searchsorted(continuations, edges)).tolist()))
+    edges = np.stack([word_starts[runs[:, 0]], word_ends[runs[:, 1] - 1]], axis=1)
+    return edges - np.searchsorted(continuations, edges)

@@ -91,7 +91,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many of its words lie in ten-word passages of the benchmark, and of which items."""
-    benchmark = Benchmark.of(read_table(spark, data_dir, "benchmark"))
+    benchmark = Benchmark(read_table(spark, data_dir, "benchmark"))
     return find_contamination(spread(read_table(spark, data_dir, "documents")), benchmark).select(
         "doc_id",
         "n_words",

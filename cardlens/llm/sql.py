@@ -29,9 +29,10 @@ WITH items AS (
 ), docs AS (
     SELECT doc_id, {_WORDS} AS words FROM documents
 ), phrases AS (
-    SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS place,
-           unnest([array_to_string(words[p : p + width - 1], ' ') FOR p IN range(1, len(words) - width + 2)]) AS phrase
-    FROM docs, (SELECT DISTINCT width FROM windows)
+    SELECT doc_id, width, place, string_agg(word, ' ') OVER ahead AS phrase
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs),
+         (SELECT DISTINCT width FROM windows)
+    WINDOW ahead AS (PARTITION BY doc_id, width ORDER BY place ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING)
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id))) AS item_ids
     FROM (SELECT doc_id, item_id, unnest(range(place, place + width)) AS word

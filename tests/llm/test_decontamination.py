@@ -39,7 +39,7 @@ def true_finding(text, items):
 
 
 def benchmark_of(spark, items, **options):
-    return Benchmark.of(local_frame(spark, items, "item_id long, text string"), **options)
+    return Benchmark(local_frame(spark, items, "item_id long, text string"), **options)
 
 
 @given(SYMBOLS)
@@ -65,8 +65,8 @@ def test_query_matches_sql(spark, data_dir):
     assert_same_rows(actual, run_sql(data_dir, sql.BENCHMARK_OVERLAP))
 
 
-@pytest.mark.parametrize("shard_words", [37, 100_000])
-def test_odd_rows_match_a_plain_scan_at_any_shard_size(spark, shard_words):
+@pytest.mark.parametrize(("shard_words", "part_bytes"), [(37, 10_000), (100_000, 10_000), (500, 50)])
+def test_odd_rows_match_a_plain_scan_at_any_shard_and_part_size(spark, shard_words, part_bytes):
     draw = random.Random(0)
 
     def babble(n_words):
@@ -76,7 +76,8 @@ def test_odd_rows_match_a_plain_scan_at_any_shard_size(spark, shard_words):
     items.append((6, items[1][1]))
     rows = [(no, babble(draw.randrange(60))) for no in range(60)] + [(None, babble(20_000)), (70, None), (71, "")]
     rows += [(72, "so short"), (73, "ÉtÉ item"), (74, "short été item"), *2 * [(75, "a SHORT-ÉtÉ-item, so LONELY")]]
-    found = find_contamination(with_clashing_columns(documents(spark, rows)), benchmark_of(spark, items), shard_words)
+    benchmark = benchmark_of(spark, items, part_bytes=part_bytes)
+    found = find_contamination(with_clashing_columns(documents(spark, rows)), benchmark, shard_words)
     assert in_order((*row[:4], list(map(tuple, row.spans))) for row in found.collect()) == in_order(
         (doc_id, *true_finding(text, items)) for doc_id, text in rows
     )
@@ -92,8 +93,6 @@ def test_documents_are_dropped_or_cut_by_their_share_of_hits(spark):
     assert decontaminate(docs, benchmark, max_hit_share=0.5).collect() == expected.collect()
 
 
-def test_an_empty_benchmark_hits_nothing_and_an_oversized_one_is_refused(spark):
+def test_an_empty_benchmark_hits_nothing(spark):
     docs = documents(spark, [(1, "two words")])
     assert list(map(tuple, find_contamination(docs, benchmark_of(spark, [])).collect())) == [(1, 2, 0, [], [])]
-    with pytest.raises(ValueError, match="at most 5 "):
-        benchmark_of(spark, [(1, "far too long")], max_bytes=5)
