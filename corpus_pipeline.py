@@ -33,7 +33,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten consecutive words with an item of the folder's benchmark."""
-    return decontaminate(spread(docs), Benchmark.of(read_table(spark, sf_dir, "benchmark")))
+    return decontaminate(spread(docs), Benchmark(read_table(spark, sf_dir, "benchmark")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
