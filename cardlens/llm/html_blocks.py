@@ -166,7 +166,9 @@ class _Splitter(HTMLParser):
         if attributes:
             hidden = hidden or "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
             if tag not in _INLINE and tag not in ("html", "body"):
-                names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+                # A heading's id is usually made from its text, and says nothing about its role.
+                telling = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+                names = " ".join(attributes.get(name, "") for name in telling)
                 words = {word.lower() for word in _NAME_WORD.findall(_INCIDENTAL_NAME.sub("", names))}
 
         if tag in _FURNITURE_TAGS or tag == "form" or words & _FURNITURE_WORDS:

@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from cardlens.llm import chat, queries
 from tests.llm.support import documents, table_rows, with_clashing_columns
+from tests.support import assert_same_rows, lose_executor_state_after_every_action
 
 # Made up for the test.
 CREDENTIAL = "7c1e9b4f0a6d3285e7b9"
@@ -47,6 +48,12 @@ def test_each_stage_acts_on_its_planted_cases_and_passes_the_rest_on(spark, smal
     assert {row.doc_id for row in pieces} == {None, 1003, 1007}
 
 
+def test_the_pipeline_survives_losing_all_that_executors_hold(spark, small_dir, monkeypatch):
+    expected = corpus_pipeline.run(spark, small_dir).toArrow()
+    lose_executor_state_after_every_action(spark, monkeypatch)
+    assert_same_rows(corpus_pipeline.run(spark, small_dir).toArrow(), expected)
+
+
 @pytest.mark.parametrize(
     "query",
     [
