@@ -1,8 +1,8 @@
 """Scoring documents by masked pseudo-likelihood under a window network trained on the corpus itself.
 
 Every token is hidden in turn and predicted from both sides, and the conditional log-probabilities are summed.
-Tokens are lower-cased words and runs of punctuation. The network knows the most frequent ones; any other is
-predicted as "rare" and then spelled byte by byte, so that gibberish gains nothing by being unknown.
+Tokens are words and runs of punctuation, as written. The network knows the most frequent ones. Any other is
+predicted as "rare", and then picked among the rare words by the corpus's counts (:mod:`cardlens.llm.lexicon`).
 
 Counting and training cover every document. Each task trains a copy of the network on its own rows, and Spark
 averages the copies; this is repeated over disjoint shares of the corpus, so that the copies do not drift apart.
@@ -15,89 +15,115 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from cardlens.functions.draws import DEFAULT_SEED
 from cardlens.llm.batches import VECTOR_SLICES, portions, sum_of_slices, text_bytes, vector_slices
+from cardlens.llm.lexicon import Speller, count_words
 from cardlens.llm.window_network import PADDING, WindowNetwork
 from cardlens.llm.words import Words, split_words
 from cardlens.runtime import materialize
 
 _RARE = 1
-_END_OF_WORD = ord(" ")
 _BYTES_AT_ONCE = 1 << 20
-_COUNTED_BYTES_AT_ONCE = 4 << 20
+# The exponential of more than this overflows a double.
+_MAX_EXPONENT = 709.0
+_PREDICTION = pa.struct(
+    {"n_tokens": pa.int64(), "n_words": pa.int64(), "log_likelihood": pa.float64(), "rare": pa.list_(pa.binary())}
+)
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained network, its words (token ids from 2), and how often each byte occurred in rare words."""
+    """A trained network, and the ``gains`` of the lexicon that it was trained with."""
 
-    network: WindowNetwork
-    weights: np.ndarray
-    vocabulary: pa.Array
-    byte_counts: np.ndarray
+    predictor: TokenPredictor
+    gains: DataFrame
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """One row per input row: ``doc_id``, ``n_tokens``, ``log_likelihood`` (natural) and ``pseudo_perplexity``.
+        """One row per input row: ``doc_id``, ``n_tokens``, ``n_words``, ``log_likelihood``, ``pseudo_perplexity``.
 
-        Lower perplexity means more like the corpus. Whole texts are scored, and no window reaches into another
-        document. A null text or one without tokens has log-likelihood 0 and a null perplexity. Ids are only
-        passed on, so they may be null or repeated.
-        """
-
-        @F.arrow_udf("n_tokens long, log_likelihood double")
-        def pseudo_likelihood(texts: pa.Array) -> pa.Array:
-            scores = [score for some in portions(texts, _BYTES_AT_ONCE) for score in self.score_texts(some)]
-            return pa.array(scores, pa.struct({"n_tokens": pa.int64(), "log_likelihood": pa.float64()}))
+        The natural log-likelihood sums over all tokens. The perplexity is per word (Salazar et al., 2020), so padding
+        a text with predictable punctuation cannot lower it; lower means more like the corpus. Punctuation alone counts
+        as one word, and the perplexity stops at 8e307 instead of overflowing.
 
+        Whole texts are scored, and no window reaches into another document. A null text or one without tokens has
+        log-likelihood 0 and a null perplexity. Ids are only passed on, so they may be null or repeated.
+        """
+        predicted = materialize(
+            docs.select("doc_id", self.predictor.prediction(text_bytes()).alias("prediction"))
+            .select("doc_id", "prediction.*", F.monotonically_increasing_id().alias("row"))
+            .withColumn("rare", F.transform("rare", lambda word: F.xxhash64(word)))
+        )
+        # Only hashes of rare words move. The words frequent enough to crowd a task are the network's own.
+        gained = (
+            predicted.select("row", F.explode("rare").alias("word_hash"))
+            .join(self.gains.hint("shuffle_hash"), "word_hash")
+            .groupBy("row")
+            .agg(F.sum("gain").alias("gain"))
+        )
+        loss_per_word = F.least(-F.col("log_likelihood") / F.greatest("n_words", F.lit(1)), F.lit(_MAX_EXPONENT))
         return (
-            docs.select("doc_id", pseudo_likelihood(text_bytes()).alias("score"))
-            .select("doc_id", "score.*")
-            .withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+            predicted.join(gained.hint("shuffle_hash"), "row", "left")
+            .withColumn("log_likelihood", F.col("log_likelihood") + F.zeroifnull("gain"))
+            .select("doc_id", "n_tokens", "n_words", "log_likelihood")
+            .withColumn("pseudo_perplexity", F.when(F.col("n_tokens") > 0, F.exp(loss_per_word)))
         )
 
-    def score_texts(self, texts: Sequence[bytes]) -> list[tuple[int, float]]:
-        """The token count and the pseudo-log-likelihood of each UTF-8 text."""
-        words = split_words(texts, punctuation=True)
-        stream, places = self._token_stream(words)
-        scores = self.network.log_probabilities(self.weights, stream)[places]
 
-        is_rare = stream[places] == _RARE
-        characters, starts = _spellings(words, is_rare)
-        byte_scores = np.log((self.byte_counts + 1) / (self.byte_counts + 1).sum())
-        scores[is_rare] += np.add.reduceat(byte_scores.take(characters), starts) + byte_scores[_END_OF_WORD]
+@dataclass(frozen=True)
+class TokenPredictor:
+    """The part of a model that travels to the tasks, of fixed size. The ``vocabulary`` has the token ids from 2."""
+
+    network: WindowNetwork
+    weights: np.ndarray
+    vocabulary: pa.Array
+    speller: Speller
 
-        sizes = np.diff(words.bounds)
-        totals = np.bincount(np.repeat(np.arange(len(texts)), sizes), scores, len(texts))
-        return list(zip(sizes.tolist(), totals.tolist()))
+    def prediction(self, text: Column) -> Column:
+        """A UTF-8 text's counts, its ``rare`` words, and its log-likelihood if all of those were new."""
 
-    def trained_on(self, texts: DataFrame, learning_rate: float, seed: int) -> MaskedModel:
-        """The model after one pass over a binary ``text`` column: the tasks' results, weighted by their tokens."""
+        @F.arrow_udf(from_arrow_type(_PREDICTION))
+        def pseudo_likelihood(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([self._predict(some) for some in portions(texts, _BYTES_AT_ONCE)])
+
+        return pseudo_likelihood(text)
+
+    def trained_on(self, texts: DataFrame, learning_rate: float, seed: int) -> TokenPredictor:
+        """The result of one pass over a binary ``text`` column: the tasks' results, weighted by their tokens."""
 
         def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             random = np.random.default_rng(seed)
-            weights, squares = self.weights.copy(), np.ones_like(self.weights)
-            n_tokens, byte_counts = 0, np.zeros(256)
+            weights, squares, n_tokens = self.weights.copy(), np.ones_like(self.weights), 0
             for batch in batches:
                 for some in portions(batch["text"], _BYTES_AT_ONCE):
-                    words = split_words(some, punctuation=True)
-                    stream, places = self._token_stream(words)
+                    stream, places = self._token_stream(split_words(some, verbatim=True))
                     self.network.train(weights, squares, stream, learning_rate, random)
-                    characters, starts = _spellings(words, stream[places] == _RARE)
-                    byte_counts += np.bincount(characters, minlength=256)
-                    byte_counts[_END_OF_WORD] += len(starts)
                     n_tokens += len(places)
             if n_tokens:
-                yield vector_slices(np.concatenate([[n_tokens], byte_counts, n_tokens * weights.astype(np.float64)]))
+                yield vector_slices(np.append(n_tokens * weights.astype(np.float64), n_tokens))
+
+        sums = sum_of_slices(texts.mapInArrow(train, VECTOR_SLICES), len(self.weights) + 1)
+        return replace(self, weights=np.float32(sums[:-1] / sums[-1])) if sums[-1] else self
 
-        sums = sum_of_slices(texts.mapInArrow(train, VECTOR_SLICES), 1 + 256 + len(self.weights))
-        (n_tokens,), byte_counts, weights = np.split(sums, [1, 1 + 256])
-        if not n_tokens:
-            return self
-        return replace(self, weights=np.float32(weights / n_tokens), byte_counts=self.byte_counts + byte_counts)
+    def _predict(self, texts: Sequence[bytes]) -> pa.StructArray:
+        words = split_words(texts, verbatim=True)
+        stream, places = self._token_stream(words)
+        scores = self.network.log_probabilities(self.weights, stream)[places]
+        rare_at = np.flatnonzero(stream[places] == _RARE)
+        rare = words.values.take(rare_at).cast(pa.binary())
+        scores[rare_at] += self.speller.log_probabilities(rare)
+
+        n_tokens = np.diff(words.bounds)
+        columns = [
+            n_tokens,
+            n_tokens - np.diff(np.searchsorted(words.punctuation, words.bounds)),
+            np.bincount(np.repeat(np.arange(len(texts)), n_tokens), scores, len(texts)).astype(np.float64),
+            pa.ListArray.from_arrays(np.searchsorted(rare_at, words.bounds).astype(np.int32), rare),
+        ]
+        return pa.StructArray.from_arrays(columns, fields=list(_PREDICTION))
 
     def _token_stream(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """All texts' token ids in a row, with a window of padding between texts, and the place of each word."""
@@ -123,43 +149,12 @@ def fit_masked_model(
     vocabulary in byte order. The weights depend on the seed and on how the rows are partitioned.
     """
     texts = docs.select(text_bytes().alias("text"))
-    vocabulary, counts = _frequent_words(texts, network.n_tokens - 2)
-    model = MaskedModel(network, network.initial_weights(counts, seed), vocabulary, np.zeros(256))
+    lexicon = count_words(texts, network.n_tokens - 2)
+    weights = network.initial_weights(np.array([0, lexicon.n_rare, *lexicon.counts]), seed)
+    predictor = TokenPredictor(network, weights, lexicon.frequent, lexicon.speller)
     for epoch in range(epochs):
         share = F.pmod(F.xxhash64(F.lit(seed + epoch), "text"), F.lit(averagings))
         for no in range(averagings):
-            model = model.trained_on(texts.where(share == no), learning_rate / (1 + no + epoch) ** 0.5, seed + epoch)
-    return model
-
-
-def _frequent_words(texts: DataFrame, size: int) -> tuple[pa.Array, np.ndarray]:
-    """The corpus's most frequent words, and the exact count of each token id."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for some in portions(batch["text"], _COUNTED_BYTES_AT_ONCE):
-                words = split_words(some, punctuation=True).values
-                distinct, counts = words.value_counts().flatten()
-                yield pa.record_batch({"word": distinct.cast(pa.binary()), "n": counts})
-                # The empty word carries the total, and so comes first among the frequent ones.
-                yield pa.record_batch({"word": [b""], "n": [len(words)]})
-
-    totals = materialize(texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    # Knowing the lowest count that gets in spares every partition from sending a whole vocabulary of its own.
-    lowest, n_words = 0, 0
-    for lowest, n_tied in totals.groupBy("n").count().orderBy(F.desc("n")).take(size + 1):
-        n_words += n_tied
-        if n_words > size:
-            break
-    best = totals.where(F.col("n") >= lowest).orderBy(F.desc("n"), "word").take(size + 1)
-    (_, total), *frequent = best or [(b"", 0)]
-    counts = [row.n for row in frequent]
-    vocabulary = pa.array([bytes(row.word) for row in frequent], pa.large_binary())
-    return vocabulary, np.array([0, total - sum(counts), *counts])
-
-
-def _spellings(words: Words, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of the wanted words in a row, and where each of them starts."""
-    chosen = words.values.filter(pa.array(wanted, pa.bool_()))
-    lengths = pc.binary_length(chosen).to_numpy()
-    return np.frombuffer(chosen.buffers()[2] or b"", np.uint8, lengths.sum()), np.cumsum(lengths) - lengths
+            rate = learning_rate / (1 + no + epoch) ** 0.5
+            predictor = predictor.trained_on(texts.where(share == no), rate, seed + epoch)
+    return MaskedModel(predictor, lexicon.gains)

@@ -14,10 +14,14 @@ _GAP, _WORD, _PUNCTUATION = range(3)
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts in a row. Those of text ``i`` are ``bounds[i]:bounds[i + 1]``."""
+    """The words of several texts in a row. Those of text ``i`` are ``bounds[i]:bounds[i + 1]``.
+
+    ``punctuation`` lists, in order, the places of those that are runs of punctuation.
+    """
 
     values: pa.Array
     bounds: np.ndarray
+    punctuation: np.ndarray
     _starts: np.ndarray
     _ends: np.ndarray
     _text_starts: np.ndarray
@@ -32,13 +36,13 @@ class Words:
         return self._starts[own] - self._text_starts[text], self._ends[own] - self._text_starts[text]
 
 
-def split_words(texts: Sequence[bytes], punctuation: bool = False) -> Words:
+def split_words(texts: Sequence[bytes], verbatim: bool = False) -> Words:
     """Runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased.
 
-    With ``punctuation``, each run of other visible characters is a word too.
+    With ``verbatim``, case is kept, and each run of other visible characters is a word too.
     """
-    kind_of = bytes(_kind(byte, punctuation) for byte in range(256))
-    joined = b" ".join([b"", *texts, b""]).lower()
+    kind_of = bytes(_kind(byte, verbatim) for byte in range(256))
+    joined = b" ".join([b"", *(texts if verbatim else map(bytes.lower, texts)), b""])
     kinds = np.frombuffer(joined.translate(kind_of), np.uint8)
     changes = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
     opening = np.flatnonzero(kinds[changes] != _GAP)
@@ -50,7 +54,8 @@ def split_words(texts: Sequence[bytes], punctuation: bool = False) -> Words:
         pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(characters)]
     )
     text_starts = np.cumsum([1, *(len(text) + 1 for text in texts)])
-    return Words(values, np.searchsorted(starts, text_starts), starts, ends, text_starts)
+    punctuation = np.flatnonzero(kinds[starts] == _PUNCTUATION)
+    return Words(values, np.searchsorted(starts, text_starts), punctuation, starts, ends, text_starts)
 
 
 def _kind(byte: int, punctuation: bool) -> int:

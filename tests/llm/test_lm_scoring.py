@@ -2,6 +2,9 @@
 
 import math
 import random
+import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -10,10 +13,16 @@ from cardlens.llm import queries
 from cardlens.llm.lm_scoring import fit_masked_model
 from cardlens.llm.window_network import WindowNetwork
 from tests.llm.support import documents, table_rows, with_clashing_columns
+from tests.support import lose_executor_state_after_every_action, pairwise_auc
 
 TINY = WindowNetwork(radius=2, embedding_size=3, hidden_size=5, n_frequent=3, n_classes=3, class_size=4)
 
 
+def scored(spark, model, texts):
+    """The scores of some texts, in their order."""
+    return model.score(documents(spark, list(enumerate(texts)))).toArrow().sort_by("doc_id").to_pandas()
+
+
 @pytest.fixture(scope="module")
 def weights():
     return np.random.default_rng(0).normal(size=len(TINY.initial_weights(np.ones(2), 0)))
@@ -47,6 +56,35 @@ def test_gradient_matches_finite_differences(weights):
     assert gradient == pytest.approx(slopes, abs=1e-5)
 
 
+def test_scores_equal_the_network_times_the_discounted_counts_of_rare_words(spark, small_dir, monkeypatch):
+    texts = [row["text"] or "" for row in table_rows(small_dir, "documents")]
+    lose_executor_state_after_every_action(spark, monkeypatch)
+    trained = fit_masked_model(documents(spark, list(enumerate(texts[:150]))), TINY)
+
+    tokens = [re.findall(rb"[0-9A-Za-z\x80-\xff]+|[!-/:-@\[-`{-~]+", text.encode()) for text in texts]
+    counts = Counter(token for some in tokens[:150] for token in some)
+    by_count = sorted(counts, key=lambda word: (-counts[word], word))
+    ids = {word: no for no, word in enumerate(by_count[: TINY.n_tokens - 2], 2)}
+    rare = by_count[len(ids) :]
+    n_rare, letters = sum(counts[word] for word in rare), Counter(b" ".join([*rare, b""]))
+    pairs, n_letters = Counter(pairwise(b" ".join([b"", *rare, b""]))), letters.total()
+
+    def among_rare(word):
+        spelled = math.prod(
+            (pairs[first, second] + (letters[second] + 1) / (n_letters + 256)) / (letters[first] + 1)
+            for first, second in pairwise(b" " + word + b" ")
+        )
+        return math.log(max(counts[word] - 1, 0) / n_rare + (len(rare) + 1) / (n_rare + 1) * spelled)
+
+    expected = [
+        TINY.log_probabilities(trained.predictor.weights, np.array([ids.get(word, 1) for word in some], int)).sum()
+        + sum(among_rare(word) for word in some if word not in ids)
+        for some in tokens
+    ]
+    assert scored(spark, trained, texts).log_likelihood.tolist() == pytest.approx(expected, rel=1e-5)
+    assert trained.gains.count() == sum(counts[word] > 1 for word in rare)
+
+
 def test_word_order_is_learned_across_tasks(spark):
     draw = random.Random(0)
 
@@ -58,25 +96,42 @@ def test_word_order_is_learned_across_tasks(spark):
     trained, unseen = fit_masked_model(docs.repartition(4)), " ".join(sentence() for _ in range(30))
     # Made-up corruption: the same words in random order.
     jumbled = " ".join(draw.sample(unseen.split(), 180))
-    (n_tokens, natural), (_, shuffled) = trained.score_texts([unseen.encode(), jumbled.encode()])
-    assert natural / n_tokens > -0.7 and shuffled / n_tokens < -3
+    natural, shuffled = scored(spark, trained, [unseen, jumbled]).eval("log_likelihood / n_tokens")
+    assert natural > -0.7 and shuffled < -3
 
 
-def test_held_out_documents_beat_their_scrambled_letters(model, data_dir):
+def test_held_out_documents_beat_their_scrambled_letters(spark, model, data_dir):
     draw = random.Random(1)
     texts = [row["text"] for row in table_rows(data_dir, "documents") if row["doc_id"] % 5 == 0]
     # Made-up corruption: the letters of every word in random order.
     scrambled = [" ".join("".join(draw.sample(word, len(word))) for word in text.split()) for text in texts]
-    real, fake = (np.array(model.score_texts([text.encode() for text in some])) for some in (texts, scrambled))
-    assert np.mean(real[:, 1] > fake[:, 1]) > 0.97
+    real, fake = scored(spark, model, texts + scrambled).log_likelihood.to_numpy().reshape(2, -1)
+    assert np.mean(real > fake) > 0.97
+
+
+def test_padding_with_predictable_symbols_raises_the_perplexity(spark, model, data_dir):
+    clean = {row["doc_id"] for row in table_rows(data_dir, "labels") if row["quality"] == 1 and row["doc_id"] % 5 == 0}
+    texts = [row["text"] for row in table_rows(data_dir, "documents") if row["doc_id"] in clean]
+    # Made-up corruption: the same marks after every word.
+    padded = [" ".join(f"{word}!!" for word in text.split()) for text in texts]
+    real, fake = scored(spark, model, texts + padded).pseudo_perplexity.to_numpy().reshape(2, -1)
+    assert np.mean(real < fake) > 0.97
+
+
+@pytest.mark.xfail(strict=True, reason="junk that is easy to predict gets a low perplexity, not a high one")
+def test_documents_labelled_as_junk_are_more_perplexing(spark, model, data_dir):
+    scores = model.score(queries.read_table(spark, data_dir, "documents"))
+    labelled = scores.join(queries.read_table(spark, data_dir, "labels"), "doc_id").toArrow().to_pandas()
+    assert pairwise_auc(1 - labelled.quality, labelled.pseudo_perplexity) > 0.75
 
 
 def test_odd_rows_have_defined_scores(spark, model):
-    rows = [(1, None), (2, " \n"), (None, "The end."), (3, "é😀 of " * 400_000), *2 * [(4, "the END .")]]
-    docs = with_clashing_columns(documents(spark, rows)).coalesce(1)
-    empty, blank, short, long, *repeats = model.score(docs).collect()
-    assert empty[1:] == blank[1:] == (0, 0.0, None)
-    assert (short.n_tokens, long.n_tokens) == (3, 800_000) and math.isfinite(long.pseudo_perplexity)
+    rows = [(1, None), (2, " \n"), (None, "The end."), (3, "é😀 of " * 400_000), *2 * [(4, "The\tend .")]]
+    rows += [(5, "?!"), (6, "x" * 100_000)]
+    docs = with_clashing_columns(documents(spark, rows))
+    short, empty, blank, long, *repeats, wordless, one_word = model.score(docs).orderBy("doc_id").collect()
+    assert empty[1:] == blank[1:] == (0, 0, 0.0, None)
+    assert (short[1:3], long[1:3], wordless[1:3]) == ((3, 2), (800_000, 800_000), (1, 0))
+    assert all(math.isfinite(row.pseudo_perplexity) for row in (long, wordless, one_word))
     assert [row.log_likelihood for row in repeats] == pytest.approx(2 * [short.log_likelihood], rel=1e-5)
-    assert short.pseudo_perplexity == pytest.approx(math.exp(-short.log_likelihood / 3))
-    assert model.score_texts([b""]) == [(0, 0.0)]
+    assert short.pseudo_perplexity == pytest.approx(math.exp(-short.log_likelihood / 2))
