@@ -1,59 +1,44 @@
 """Exact quantiles and summaries of numeric columns.
 
 Spark's ``percentile`` holds every distinct value of a group in one buffer, and ``summary`` does not
-interpolate. These operators fetch the two order statistics around each quantile instead.
+interpolate. These operators fetch the two order statistics around each quantile instead, in two passes: a sketch
+brackets them, and then only the values inside the brackets are ordered. Where even those would be too many for one
+task, the order is cut into buckets (:mod:`cardlens.operators.ordering`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.binning import band_number, edges_below
 from cardlens.functions.numeric import ceil_div, floor_div, is_finite, total
 from cardlens.functions.vectors import feature_array
 from cardlens.operators.ordering import ordered
-from cardlens.runtime import collect_bounded, local_frame, materialize
+from cardlens.runtime import collect_bounded, join_on_groups, local_frame, lookup_table
 
 QUARTILES = {"q1": Fraction(1, 4), "q2": Fraction(1, 2), "q3": Fraction(3, 4)}
 SUMMARY_COLUMNS = ("n_rows", "mean_value", "sd_value", "min_value", *QUARTILES, "max_value")
+MAX_CANDIDATES = 2_000_000
+
+_SKETCH_ACCURACY = 10_000
+_VALUE, _IS_FINITE = "_value", "_is_finite"
 
 
 def quantiles(
-    df: DataFrame, value: str, levels: Sequence[Fraction], by: Sequence[str] = (), n_values: int | None = None
+    df: DataFrame, value: str, levels: Sequence[Fraction], by: Sequence[str] = (), max_candidates: int = MAX_CANDIDATES
 ) -> DataFrame:
     """Per group, the array ``quantiles`` of the finite values, one for each level.
 
     Level ``p`` interpolates linearly at zero-based position ``(n - 1) * p``. Positions are computed in
     integers, because an edge that is off in its last bit moves a whole run of ties to another bin.
-    ``n_values``, the number of finite values in all groups, saves a read if it is known.
+    ``max_candidates`` bounds the values that one task orders. It chooses the plan, never the result.
     """
-    numerators = F.lit([level.numerator for level in levels])
-    denominators = F.lit([level.denominator for level in levels])
-
-    def neighbours(n_rows: Column) -> Column:
-        def around(numerator: Column, denominator: Column) -> Column:
-            scaled = (n_rows - 1) * numerator
-            return F.array(floor_div(scaled, denominator), ceil_div(scaled, denominator))
-
-        return F.flatten(F.zip_with(numerators, denominators, around))
-
-    def interpolate(numerator: Column, level: Column) -> Column:
-        lower, upper = (F.get("found", 2 * level + side)[value].cast("double") for side in (0, 1))
-        remainder = ((F.col("n_rows") - 1) * numerator) % denominators[level]
-        return lower + (upper - lower) * (remainder / denominators[level])
-
-    return (
-        ordered(df.where(is_finite(value)).select(*by, value), [value], by, n_rows=n_values)
-        .at_positions(neighbours)
-        .groupBy(*by, "n_rows")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", value))).alias("found"))
-        .select(*by, F.transform(numerators, interpolate).alias("quantiles"))
-    )
+    return _summaries(df, value, levels, by, max_candidates).select(*by, "quantiles")
 
 
 def stack_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -116,14 +101,13 @@ class RankCuts:
 
 def describe(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each group's finite values."""
-    finite = df.where(is_finite(value))
-    moments = materialize(finite.groupBy(*by).agg(*_moments(value)))
-    n_values = moments.agg(F.sum("n_rows")).first()[0] or 0
-    quartiles = quantiles(finite, value, list(QUARTILES.values()), by, n_values).select(*by, *_quartile_columns())
     return (
-        moments.unionByName(quartiles, allowMissingColumns=True)
+        _summaries(df, value, list(QUARTILES.values()), by, MAX_CANDIDATES)
+        .select("*", *_quartile_columns())
+        # Without groups, this gives a row also where there is no finite value.
         .groupBy(*by)
         .agg(*[F.max(name).alias(name) for name in SUMMARY_COLUMNS])
+        .fillna(0, ["n_rows"])
     )
 
 
@@ -149,6 +133,69 @@ def describe_columns_approx(
     )
 
 
+def _summaries(
+    df: DataFrame, value: str, levels: Sequence[Fraction], by: Sequence[str], max_candidates: int
+) -> DataFrame:
+    """The moments and the ``quantiles`` of each group that has a finite value."""
+    numerators = F.lit([level.numerator for level in levels])
+    denominators = F.lit([level.denominator for level in levels])
+
+    def neighbours(n_rows: Column) -> Column:
+        def around(numerator: Column, denominator: Column) -> Column:
+            scaled = (n_rows - 1) * numerator
+            return F.array(floor_div(scaled, denominator), ceil_div(scaled, denominator))
+
+        return F.flatten(F.zip_with(numerators, denominators, around))
+
+    def interpolate(numerator: Column, level: Column) -> Column:
+        lower, upper = (F.get("found", 2 * level + side)[_VALUE] for side in (0, 1))
+        remainder = ((F.col("n_rows") - 1) * numerator) % denominators[level]
+        return lower + (upper - lower) * (remainder / denominators[level])
+
+    # The flag gives also an ungrouped table a key to join on.
+    keys = [*by, _IS_FINITE]
+    values = df.select(*by, is_finite(value).alias(_IS_FINITE), F.col(value).cast("double").alias(_VALUE))
+    ends = [min(max(level + side * 2 / _SKETCH_ACCURACY, 0.0), 1.0) for level in levels for side in (-1, 1)]
+    brackets = F.percentile_approx(_VALUE, ends, _SKETCH_ACCURACY).alias("_brackets")
+    groups = lookup_table(values.where(_IS_FINITE).groupBy(*keys).agg(*_moments(_VALUE), brackets))
+
+    # A bracket is asked to span four rank errors, and either end may be off by one more.
+    if groups.where(F.col("n_rows") / _SKETCH_ACCURACY * 6 * len(levels) > max_candidates).isEmpty():
+        found = _within_brackets(join_on_groups(values, groups, keys), keys, len(levels), neighbours)
+    else:
+        n_values = groups.agg(F.sum("n_rows")).first()[0]
+        found = ordered(values.where(_IS_FINITE), [_VALUE], keys, n_rows=n_values).at_positions(neighbours)
+    gathered = found.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("slot", _VALUE))).alias("found"))
+    return join_on_groups(gathered, groups, keys).withColumn("quantiles", F.transform(numerators, interpolate))
+
+
+def _within_brackets(
+    values: DataFrame, keys: Sequence[str], n_brackets: int, positions: Callable[[Column], Column]
+) -> DataFrame:
+    """The value at each ``slot`` of zero-based ``positions``, which lie in the group's brackets or right beside one.
+
+    Each distinct value in a bracket is a run of its own. All values between two brackets are one run, of which only
+    the size and the two ends are shuffled.
+    """
+    value, position = F.col(_VALUE), F.col("_position")
+    brackets = [(F.col("_brackets")[2 * no], F.col("_brackets")[2 * no + 1]) for no in range(n_brackets)]
+    entered = total((value >= lower).cast("int") for lower, _ in brackets)
+    passed = total((value > upper).cast("int") for _, upper in brackets)
+    at_position = (
+        F.when(position == F.col("_through") - 1, F.col("_highest"))
+        .when(F.expr("_lowest = _highest OR _position = _through - _size"), F.col("_lowest"))
+        .otherwise(F.raise_error("the quantile sketch broke its error bound"))
+    )
+    return (
+        values.groupBy(*keys, "n_rows", passed, F.when(entered > passed, value))
+        .agg(F.count("*").alias("_size"), F.min(value).alias("_lowest"), F.max(value).alias("_highest"))
+        .withColumn("_through", F.sum("_size").over(Window.partitionBy(*keys).orderBy("_lowest")))
+        .select("*", F.posexplode(positions(F.col("n_rows"))).alias("slot", "_position"))
+        .where("_position >= _through - _size AND _position < _through")
+        .select(*keys, "slot", at_position.alias(_VALUE))
+    )
+
+
 def _moments(value: str) -> list[Column]:
     number = F.col(value).cast("double")
     return [

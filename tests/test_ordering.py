@@ -13,6 +13,7 @@ from cardlens.operators.evidence import woe_table
 from cardlens.operators.ordering import best_rows, ordered, top_rows, with_best_flag
 from cardlens.operators.profiling import histogram
 from cardlens.operators.quantiles import (
+    MAX_CANDIDATES,
     RankCuts,
     describe,
     describe_columns_approx,
@@ -62,15 +63,36 @@ def test_a_hot_group_with_a_hot_value_is_split_evenly(spark, skewed):
     assert max(sizes) < 2.5 * len(skewed) / len(sizes)
 
 
-def test_quantiles_per_group(spark, skewed):
+@pytest.mark.parametrize("max_candidates", [MAX_CANDIDATES, 0])
+def test_quantiles_per_group(spark, skewed, max_candidates):
     levels = [Fraction(0), Fraction(1, 3), Fraction(998, 1000), Fraction(1)]
-    actual = dict(quantiles(spark.createDataFrame(skewed), "value", levels, ["group"]).collect())
+    actual = dict(quantiles(spark.createDataFrame(skewed), "value", levels, ["group"], max_candidates).collect())
     assert set(actual) == {"hot", "cold", None}
     for group, found in actual.items():
         values = skewed["value"][skewed["group"].map(lambda name: name == group)]
         assert found == pytest.approx(np.quantile(values, np.array(levels, dtype=float)), abs=1e-12)
 
 
+def test_describe_is_exact_where_its_sketch_is_not_and_reads_the_rows_twice(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    values = np.random.default_rng(3).lognormal(size=400_002).round(4)
+    rows = spark.createDataFrame(pd.DataFrame({"x": values})).mapInArrow(counted, "x double")
+    (summary,) = describe(rows, "x").collect()
+    assert summary[:3] == pytest.approx((len(values), values.mean(), values.std(ddof=1)))
+    assert summary[3:] == pytest.approx(np.quantile(values, [0, 0.25, 0.5, 0.75, 1]), abs=1e-12)
+    assert reads.value == 2 * len(values)
+
+
+def test_describe_without_finite_values_counts_none(spark):
+    assert describe(local_frame(spark, [(np.nan,), (None,)], "x double"), "x").collect() == [(0, *7 * [None])]
+
+
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.floats(-1e6, 1e6) | st.sampled_from([0.0, -0.0, 1.0]), min_size=1, max_size=40))
 def test_describe_matches_numpy(spark, values):
