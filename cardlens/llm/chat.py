@@ -59,23 +59,23 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     all. Events with equal ``seq`` apply in the order of ``KINDS``, then by text. A null text or role is empty, and
     a null ``conv_id`` is a conversation like any other.
     """
-    step = F.struct("seq", F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank"), "kind", "text")
-    last_start = F.max(F.when(F.col("step.kind") != DELTA, F.col("step"))).over(Window.partitionBy(*_MESSAGE))
+    rank = F.array_position(F.lit(list(KINDS)), F.col("kind")) - 1
+    last_start = F.max(F.when(F.col("rank") != KINDS.index(DELTA), F.col("step"))).over(Window.partitionBy(*_MESSAGE))
     in_force = F.when(F.col("last_start").isNull() | (F.col("step") >= F.col("last_start")), F.col("step"))
     return (
         events.where(F.col("kind").isin(*KINDS))
-        .select("conv_id", "turn", "message_id", "seq", "kind", "role", whole_text().alias("text"))
-        .withColumns({"part": part_of_turn(turns_per_part), "step": step})
-        .select(*_MESSAGE, "role", "step")
+        .withColumns({"part": part_of_turn(turns_per_part), "rank": rank, "text": whole_text()})
+        .select(*_MESSAGE, "role", "seq", "rank", "text")
         .repartition(*_PART)
+        .withColumn("step", F.struct("seq", "rank", "text"))
         .withColumn("last_start", last_start)
-        .select(*_MESSAGE, "role", "step.seq", "step.rank", in_force.alias("step"))
+        .select(*_MESSAGE, "role", "seq", "rank", in_force.alias("step"))
         .groupBy(*_MESSAGE)
         .agg(
             F.max(F.when(F.col("role").isNotNull(), F.struct("seq", "rank", "role")))["role"].alias("role"),
             F.sort_array(F.collect_set("step")).alias("steps"),
         )
-        .where(F.col("steps")[0]["kind"] != DELETE)
+        .where(F.col("steps")[0]["rank"] != KINDS.index(DELETE))
         .select(*_MESSAGE, whole_text("role").alias("role"), F.array_join("steps.text", "").alias("text"))
     )
 
