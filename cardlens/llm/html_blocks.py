@@ -20,8 +20,8 @@ _NOT_TEXT = frozenset(
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
-# Elements, and words in a class, id or role, that mark page furniture.
-_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
+# Elements, and words in a class, id, role or item property, that mark page furniture.
+_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav search".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header masthead menu "
@@ -32,11 +32,18 @@ _FURNITURE_WORDS = frozenset(
 _CONTENT_RANKS = {"main": 1, "content": 1, "article": 2, "entry": 2, "post": 2, "story": 2}
 # A name with one of these, such as "post-title", marks a detail of the content and not its extent.
 _DETAIL_WORDS = frozenset("author byline card date heading headline image info link list meta teaser title".split())
+# Words that say nothing, but are often run together with one that does, as in "cookiebar" or "sitefooter".
+_LAYOUT_WORDS = frozenset(
+    "area bar block body bottom box container left page panel right section site slot text top wrap wrapper".split()
+)
+_KNOWN_WORD = "|".join(sorted({*_FURNITURE_WORDS, *_CONTENT_RANKS, *_DETAIL_WORDS, *_LAYOUT_WORDS}))
+_COMPOUND = re.compile(f"({_KNOWN_WORD})({_KNOWN_WORD})")
 # Marked content without the headline is believed only if it holds this share of the page's prose.
 _MIN_CONTENT_SHARE = 0.2
 # Class names that describe an element's topic or surroundings, and not the element.
 _INCIDENTAL_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+_WORD = re.compile(r"\w\S*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # What the standard parser would fail on: marked sections, and character numbers too long to convert.
 _MARKED_SECTION = re.compile(r"<!\[")
@@ -46,6 +53,7 @@ _LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 class Block(NamedTuple):
     """A run of text between two block boundaries.
 
+    ``link_density`` is the share of the words that lie in links; separators such as ``|`` do not dilute it.
     ``content_rank`` is 2 inside an article, 1 inside a main area and else 0; ``content_gap`` is how far that is
     below the best rank on the page. ``heading_rank`` is 6 in ``h1``, 1 in ``h6`` and 0 outside headings.
     """
@@ -92,6 +100,12 @@ def text_blocks(html: str) -> list[Block]:
     return splitter.finish()
 
 
+def _name_words(names: str) -> set[str]:
+    """The lower-cased words of an element's names, with both halves of any that is made of two known ones."""
+    words = {word.lower() for word in _NAME_WORD.findall(_INCIDENTAL_NAME.sub("", names))}
+    return words.union(*(compound.groups() for compound in map(_COMPOUND.fullmatch, words) if compound))
+
+
 def _best_content_rank(blocks: list[Block]) -> int:
     """The highest rank whose blocks hold a top heading or a fair share of the words outside links."""
     prose, has_headline = Counter(), set()
@@ -148,7 +162,7 @@ class _Splitter(HTMLParser):
             Block(
                 text,
                 n_words,
-                link_density=min(n_linked / n_words, 1.0),
+                link_density=n_linked / max(len(_WORD.findall(text)), n_linked) if n_linked else 0.0,
                 heading_rank=scope.heading_rank,
                 in_furniture=int(scope.furniture is not None and scope.furniture.applies),
                 content_rank=scope.content_rank,
@@ -167,11 +181,10 @@ class _Splitter(HTMLParser):
             hidden = hidden or "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
             if tag not in _INLINE and tag not in ("html", "body"):
                 # A heading's id is usually made from its text, and says nothing about its role.
-                telling = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
-                names = " ".join(attributes.get(name, "") for name in telling)
-                words = {word.lower() for word in _NAME_WORD.findall(_INCIDENTAL_NAME.sub("", names))}
+                telling = ("class", "role") if tag in _HEADINGS else ("class", "id", "role", "itemprop")
+                words = _name_words(" ".join(attributes.get(name, "") for name in telling))
 
-        if tag in _FURNITURE_TAGS or tag == "form" or words & _FURNITURE_WORDS:
+        if tag in _FURNITURE_TAGS or tag == "form" or attributes.get("role") == "search" or words & _FURNITURE_WORDS:
             is_header = rank > 0 and {tag, *words} & _FURNITURE_WORDS == {"header"}
             furniture = _Furniture(furniture, rank, tag not in _FURNITURE_TAGS, is_header)
             self._furniture.append(furniture)
