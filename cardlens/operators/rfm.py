@@ -1,11 +1,12 @@
 """Recency, frequency and monetary value (RFM) of customers, from raw purchase deliveries.
 
-Every aggregation here combines rows before it shuffles, so an account that holds a large share of the
-table, or a purchase that was delivered over and over, costs no more than any other.
+Repeat deliveries are dropped in tasks of a fixed size, dealt by ``tx_id``. Every later aggregation combines rows
+before it shuffles, so an account that holds a large share of the table costs no more than any other.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -16,10 +17,12 @@ from cardlens.functions.binning import edges_below
 from cardlens.functions.numeric import is_filled
 from cardlens.operators.ordering import ordered
 from cardlens.operators.quantiles import RankCuts
+from cardlens.runtime import parallelism
 
 AS_OF = date(2025, 1, 1)
 RFM_COLUMNS = ("recency", "frequency", "monetary")
 GRADES = 5
+DELIVERIES_PER_TASK = 250_000
 
 # What a purchase must have to count towards a customer.
 CUSTOMER_PURCHASE = ("customer_id", "amount", "tx_date")
@@ -40,8 +43,11 @@ def distinct_purchases(deliveries: DataFrame, required: Sequence[str], optional:
     """One row per purchase that has all ``required`` columns, however often it was delivered.
 
     Deliveries of one ``tx_id`` are equal in every column, so ``distinct``, which needs no sort, is enough.
+    Nearly all are distinct, so a task holds as many rows as it gets: they are dealt out before they are compared.
     """
-    return deliveries.select("tx_id", *required, *optional).where(is_filled(*required)).distinct()
+    tasks = max(parallelism(deliveries), math.ceil(deliveries.count() / DELIVERIES_PER_TASK))
+    filled = deliveries.select("tx_id", *required, *optional).where(is_filled(*required))
+    return filled.repartition(tasks, "tx_id").distinct()
 
 
 def customer_purchases(deliveries: DataFrame, *optional: str) -> DataFrame:
