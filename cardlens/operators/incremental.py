@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.operators.rfm import activity_aggregates, customer_purchases
+from cardlens.operators.rfm import customer_purchases
 from cardlens.runtime import collect_bounded, new_work_folder
 from cardlens.sources.stored import StoredTable
 
@@ -34,16 +34,20 @@ def merge_new_batches(deliveries: DataFrame, table: StoredTable, before: date |
     pending = dated.where(~F.col("last_batch").isin(merged_batches(table)))
     if before is not None:
         pending = pending.where(F.col("last_batch") < before.replace(day=1))
-    monthly = (
-        customer_purchases(pending, "last_batch")
-        .groupBy("customer_id", "last_batch")
-        .agg(*activity_aggregates(), F.lit(1).alias("n_batches"))
+    # A customer makes few purchases a month, so summing them by month first would hold nearly all of them in memory.
+    purchases = customer_purchases(pending, "last_batch").select(
+        "customer_id",
+        F.col("tx_date").alias("last_date"),
+        F.lit(1).cast("long").alias("frequency"),
+        F.col("amount").alias("monetary"),
+        F.lit(0).alias("n_batches"),
+        "last_batch",
     )
 
     # The deliveries are read once; each merge then reads only its own month's partition.
     staging = new_work_folder(spark, "rfm-batches")
-    monthly.write.partitionBy("last_batch").parquet(staging)
-    staged = spark.read.schema(monthly.schema).parquet(staging)
+    purchases.write.partitionBy("last_batch").parquet(staging)
+    staged = spark.read.schema(purchases.schema).parquet(staging)
     months = sorted(collect_bounded(staged.groupBy("last_batch").sum("frequency"), "months"))
 
     current = table.read() if table.exists() else staged.limit(0)
@@ -72,10 +76,11 @@ def _refuse_grown_months(dated: DataFrame, n_deliveries: dict[str, int], merged:
 
 
 def _merge_aggregates() -> list[Column]:
+    """Rows with ``n_batches`` 0 are the new month's purchases, which together count as one batch."""
     return [
         F.max("last_date").alias("last_date"),
         F.sum("frequency").alias("frequency"),
         F.sum("monetary").alias("monetary"),
-        F.sum("n_batches").cast("int").alias("n_batches"),
+        (F.sum("n_batches") + (F.min("n_batches") == 0).cast("int")).cast("int").alias("n_batches"),
         F.max("last_batch").alias("last_batch"),
     ]
