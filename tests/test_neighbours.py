@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cardlens.functions.vectors import from_matrix
+from cardlens.functions.vectors import from_matrix, squared_distance_floors
 from cardlens.operators.neighbours import nearest_neighbours, small_cell_visits
 from cardlens.operators.resampling import adasyn, smote
 from cardlens.operators.tiles import meet_in_tiles
@@ -63,6 +63,25 @@ def test_search_among_fewer_rows_than_k(spark, max_travelling, n_candidates):
     assert [found[query] for query in range(3)] == list(expected.values())
 
 
+def test_thousands_of_queries_leave_the_candidates_where_they_lie(spark, capsys):
+    random = np.random.default_rng(7)
+    vectors = random.normal(size=(25_000, 8)) + random.choice([0, 300], (25_000, 1))
+    table = pa.table({"id": np.arange(len(vectors)), "features": from_matrix(vectors)})
+    points = spark.createDataFrame(table).coalesce(1)
+    found = nearest_neighbours(points.where("id < 5000"), points, "id")
+    found.explain()
+    assert "CoGroup" not in capsys.readouterr().out
+    assert by_query(found.where("id < 40")) == true_neighbours(range(40), vectors[:40], range(len(vectors)), vectors)
+
+
+@pytest.mark.parametrize("scale", [1e-25, 1.0, 1e9])
+def test_single_precision_bounds_never_exceed_a_distance(scale):
+    random = np.random.default_rng(8)
+    vectors = scale * (random.normal(size=(400, 30)) + random.choice([0, 1e4], (400, 1)))
+    floors = np.vstack([block for _, block in squared_distance_floors(vectors, vectors)])
+    assert (floors <= np.square(vectors[:, None] - vectors).sum(axis=2)).all()
+
+
 def test_approximate_search_finds_most_neighbours_in_pure_noise(spark):
     vectors = np.random.default_rng(4).normal(size=(20_000, 30))
     points = as_examples(spark, vectors)
