@@ -1,4 +1,4 @@
-"""Binary classifiers on MLlib: logistic regression, random forest and boosted trees.
+"""Binary classifiers as MLlib models: logistic regression, random forest and boosted trees.
 
 Each learner is a small settings object whose ``fit`` takes a :class:`TrainingSet` and returns a
 :class:`Classifier`, so that jobs can treat them alike.
@@ -6,12 +6,16 @@ Each learner is a small settings object whose ``fit`` takes a :class:`TrainingSe
 
 from __future__ import annotations
 
+import json
 import math
+import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Model, PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
@@ -20,11 +24,13 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.draws import DEFAULT_SEED
 from cardlens.functions.numeric import clip, quoted
+from cardlens.operators.boosting import boost, tree_weights
+from cardlens.operators.histograms import GrowingTree, binned
 from cardlens.operators.sampling import stratified_sample
 from cardlens.operators.scaling import Scaling
 from cardlens.operators.trees import TreeEnsemble
 from cardlens.operators.weighting import ClassCounts, ClassWeights
-from cardlens.runtime import materialize, new_work_folder
+from cardlens.runtime import local_frame, materialize, new_work_folder
 
 MAX_TRAINING_ROWS = 2_000_000
 
@@ -33,9 +39,9 @@ _WEIGHT = "_weight"
 _SMALL_SET_TASKS = 8
 _MIN_ROWS_PER_TASK = 2_500
 _MIN_ROWS_PER_SHORT_TASK = 20_000
+_MIN_ROWS_PER_ROUND = 60_000
 _MAX_ROWS_PER_TASK = 500_000
 _DEEPEST_TREE = 30
-_ROUNDS_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
@@ -59,7 +65,7 @@ class TrainingSet:
         A fit reads its rows up to thousands of times, and a deep forest grows with them. So at most ``max_rows``
         are kept, as a seeded sample that is stratified by label; None keeps all.
 
-        MLlib seeds its sampling by partition and row position, so a fixed layout makes fits repeatable.
+        Random draws are seeded by partition and row position, so a fixed layout makes fits repeatable.
         The checkpoint also keeps the upstream plan out of every one of a fit's thousands of tasks.
         """
         counts = ClassCounts.of(examples)
@@ -195,8 +201,8 @@ class Forest:
 class Boosting:
     """Gradient-boosted trees under log loss.
 
-    Each tree sees all training rows, and each split a random ``feature_share`` of the features. MLlib gives the
-    first tree its full weight and shrinks only the later ones by ``rate``.
+    Each tree sees all training rows, and each split a random ``feature_share`` of the features. As in MLlib, the
+    first tree has its full weight and only the later ones are shrunk by ``rate``.
     """
 
     rounds: int = 200
@@ -210,20 +216,15 @@ class Boosting:
 
     def fit(self, training: TrainingSet, weights: ClassWeights | None = None) -> Classifier:
         """Fit all rounds, checkpointing the running predictions to the shared folder along the way."""
-        learner = GBTClassifier(
-            featuresCol=_VECTOR,
-            weightCol=_WEIGHT,
-            maxIter=self.rounds,
-            maxDepth=self.depth,
-            stepSize=self.rate,
-            minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy=str(math.ceil(self.feature_share * len(training.names))),
-            maxBins=self.bins,
-            checkpointInterval=_ROUNDS_PER_CHECKPOINT,
-            seed=self.seed,
-        )
-        weights = _class_weights(training, self.balanced, weights)
-        return Classifier(learner.fit(_instances(training.for_short_passes(), weights)), training.names)
+        if not 0 < self.rate <= 1:
+            raise ValueError("rate must be above 0 and at most 1")
+        n_tried = math.ceil(self.feature_share * len(training.names))
+        roots = _roots(training, self.rounds, self.depth, n_tried, self.seed)
+        by_label = np.array(astuple(_class_weights(training, self.balanced, weights)))
+        blocks, edges = binned(training.examples, training.counts.n_rows, self.bins, self.seed, _MIN_ROWS_PER_ROUND)
+        trees = boost(blocks, roots, self.depth, self.rate, self.min_leaf_rows, self.bins, by_label)
+        spark, shrinkage = training.examples.sparkSession, tree_weights(self.rounds, self.rate)
+        return Classifier(_import_trees(spark, GBTClassificationModel, trees, edges, shrinkage), training.names)
 
 
 Learner = Logistic | Forest | Boosting
@@ -237,8 +238,8 @@ def slowest_first(learner: Learner) -> bool:
 def export_trees(spark: SparkSession, classifier: Classifier) -> TreeEnsemble:
     """A fitted boosted model, whose leaves add up to log-odds, or forest, whose leaves are to be averaged.
 
-    PySpark does not expose tree nodes, so they are read from the model's saved form. This is the only
-    place that knows that layout.
+    PySpark does not expose tree nodes, so they are read from the model's saved form. Only this and
+    :func:`_import_trees` know that layout.
     """
     model = classifier.model
     folder = new_work_folder(spark, "trees")
@@ -268,6 +269,47 @@ def export_trees(spark: SparkSession, classifier: Classifier) -> TreeEnsemble:
     )
 
 
+def _import_trees(
+    spark: SparkSession, kind: type[Model], trees: Sequence[GrowingTree], edges: np.ndarray, weights: Sequence[float]
+) -> Model:
+    """Grown trees as an MLlib model of the given kind, by way of its saved form. Node impurities are not kept."""
+    folder = new_work_folder(spark, "trees")
+
+    def metadata(name: str, **more: int) -> str:
+        about = {"class": f"org.apache.spark.ml.{name}", "uid": f"trees_{uuid.uuid4().hex[:12]}", "timestamp": 0}
+        settings = {"paramMap": {"featuresCol": _VECTOR}, "defaultParamMap": {"impurity": "variance"}}
+        return json.dumps({**about, "sparkVersion": version, **settings, **more})
+
+    def nodes_of(tree_no: int, tree: GrowingTree) -> pa.Table:
+        shape = {"left": tree.left, "feature": tree.feature, "threshold": edges[tree.feature, tree.cut]}
+        figures = {**dict(zip(("n_rows", "weight", "target"), tree.sums.T)), "mean": tree.means(), "gain": tree.gains()}
+        ids = np.arange(len(tree.feature), dtype=np.int32)
+        return pa.table({"treeID": np.full_like(ids, tree_no), "id": ids, **shape, **figures})
+
+    node = """struct(
+        id, mean AS prediction, 0D AS impurity, array(weight, target, target * mean) AS impurityStats,
+        bigint(n_rows) AS rawCount, gain, left AS leftChild, if(left < 0, -1, left + 1) AS rightChild,
+        struct(
+            feature AS featureIndex, if(left < 0, array(), array(threshold)) AS leftCategoriesOrThreshold,
+            -1 AS numCategories
+        ) AS split
+    ) AS nodeData"""
+    version, name = spark.version, f"{kind.__module__.removeprefix('pyspark.ml.')}.{kind.__name__}"
+    nodes = pa.concat_tables(nodes_of(*numbered) for numbered in enumerate(trees)).combine_chunks()
+    spark.createDataFrame(nodes).selectExpr("treeID", node).write.parquet(f"{folder}/data")
+    each = [(no, metadata("regression.DecisionTreeRegressionModel"), weight) for no, weight in enumerate(weights)]
+    local_frame(spark, each, "_1 int, _2 string, _3 double").coalesce(1).write.parquet(f"{folder}/treesMetadata")
+    whole = metadata(name, numFeatures=len(edges), numTrees=len(trees))
+    local_frame(spark, [(whole,)], "value string").coalesce(1).write.text(f"{folder}/metadata")
+    return kind.read().session(spark).load(folder)
+
+
+def _roots(training: TrainingSet, n_trees: int, depth: int, n_tried: int, seed: int) -> list[GrowingTree]:
+    if min(n_trees, depth, n_tried) < 1:
+        raise ValueError("a tree model needs at least one tree, one level and one feature per split")
+    return [GrowingTree.planted(len(training.names), n_tried, seed, tree_no) for tree_no in range(n_trees)]
+
+
 def _class_weights(training: TrainingSet, balanced: bool, given: ClassWeights | None) -> ClassWeights:
     return given or (training.counts.balanced_weights() if balanced else ClassWeights())
 
