@@ -10,12 +10,13 @@ cell: a row is added up once, into its cell, and each tree's histograms are sums
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 
 from cardlens.operators.histograms import Block, GrowingTree, best_splits
 
@@ -54,14 +55,17 @@ def boost(
     weights = tree_weights(len(roots), rate)
     done, growing, steps, n_refreshes = [], [], [], 0
     held = [blocks.map(_before_first_tree).persist(StorageLevel.MEMORY_AND_DISK_DESER)]
-    levels = 1 if blocks.getNumPartitions() <= _MAX_RESULTS_TO_DRIVER else 2
+    has_few_tasks = blocks.getNumPartitions() <= _MAX_RESULTS_TO_DRIVER
+    # The code travels by value. Pickling it anew for each round would hold up all other fits in this interpreter.
+    code = cloudpickle.dumps((_histograms, GrowingTree))
     try:
         while len(done) < len(roots):
             n_started = len(done) + len(growing)
             if n_started < len(roots) and sum(weights[len(done) : n_started]) <= _MAX_UNSEEN_STEP:
                 growing.append(roots[n_started])
-            summed = held[-1].mapPartitions(partial(_histograms, steps, [tree.outline() for tree in growing], bins))
-            tables = summed.treeReduce(lambda some, others: list(map(np.add, some, others)), levels)
+            taken, outlines = [(vars(tree), adds) for tree, adds in steps], [vars(tree.outline()) for tree in growing]
+            summed = held[-1].mapPartitions(partial(_run_pass, code, taken, outlines, bins))
+            tables = reduce(_added, summed.collect()) if has_few_tasks else summed.treeReduce(_added)
             while len(held) > 1:
                 held.pop(0).unpersist()
             growing = [_deepened(*both, min_leaf_rows, class_weights) for both in zip(growing, tables)]
@@ -79,6 +83,18 @@ def boost(
     return done
 
 
+def _run_pass(
+    code: bytes, steps: Sequence[tuple[dict, np.ndarray]], trees: Sequence[dict], bins: int, blocks: Iterator[Block]
+) -> Iterator[list[np.ndarray]]:
+    """:func:`_histograms`, from its pickled ``code`` and the trees' bare fields."""
+    histograms, tree = pickle.loads(code)
+    return histograms([(tree(**own), adds) for own, adds in steps], [tree(**own) for own in trees], bins, blocks)
+
+
+def _added(some: Sequence[np.ndarray], others: Sequence[np.ndarray]) -> list[np.ndarray]:
+    return [one + other for one, other in zip(some, others)]
+
+
 def _before_first_tree(block: Block) -> Block:
     return {"bins": block["bins"], "label": block["label"]}
 
