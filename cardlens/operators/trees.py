@@ -90,13 +90,18 @@ class TreeEnsemble:
         """Tree by tree, the leaf that each row of a feature matrix reaches."""
         columns = np.ascontiguousarray(rows.T)
         for root in self.roots:
-            yield np.broadcast_to(self._leaf_below(root, columns), len(rows))
+            found = []
+            places = self._leaf_below(root, columns, found)
+            yield np.broadcast_to(np.array(found, np.intp).take(places), len(rows))
 
-    def _leaf_below(self, node: np.int32, columns: np.ndarray) -> np.ndarray:
+    def _leaf_below(self, node: np.int32, columns: np.ndarray, found: list[np.int32]) -> np.ndarray:
+        """Each row's leaf as its place in ``found``, where the leaves are listed. Mostly, a place fits one byte."""
         if self.feature[node] < 0:
-            return node
-        left, right = self._leaf_below(self.left[node], columns), self._leaf_below(self.right[node], columns)
-        return left + (columns[self.feature[node]] > self.threshold[node]) * (right - left)
+            found.append(node)
+            return (np.uint8 if len(found) <= 256 else np.uint32)(len(found) - 1)
+        left = self._leaf_below(self.left[node], columns, found)
+        right = self._leaf_below(self.right[node], columns, found)
+        return left + (columns[self.feature[node]] > self.threshold[node]).view(np.uint8) * (right - left)
 
 
 def with_model_features(df: DataFrame, model: TreeEnsemble) -> DataFrame:
