@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.functions.draws import DEFAULT_SEED
-from cardlens.functions.numeric import clip, quoted
+from cardlens.functions.numeric import clip, quoted, sigmoid
+from cardlens.functions.vectors import to_matrix
 from cardlens.operators.boosting import boost, tree_weights
 from cardlens.operators.forests import grow_forest
 from cardlens.operators.histograms import GrowingTree, binned
@@ -44,6 +45,7 @@ _MIN_ROWS_PER_LEVEL = 30_000
 _MIN_ROWS_PER_ROUND = 200_000
 _MAX_ROWS_PER_TASK = 500_000
 _DEEPEST_TREE = 30
+_SMALL_TREE_NODES = 512
 
 
 @dataclass(frozen=True)
@@ -96,15 +98,25 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted MLlib model, with the scaling that its input needs, if any."""
+    """A fitted MLlib model, with the scaling that its input needs, if any.
+
+    ``small_trees`` holds the model's trees once more if they are small. Testing whole batches at all their splits
+    is then much faster than MLlib's walk, row by row.
+    """
 
     model: Model
     names: tuple[str, ...]
     scaling: Scaling | None = None
+    small_trees: TreeEnsemble | None = None
 
     def score(self, examples: DataFrame, into: str = "score") -> DataFrame:
         """Add the probability of the positive class."""
         features = self.scaling.scaled() if self.scaling else F.col("features")
+        if self.small_trees:
+            summed = examples.withColumn(into, _summed_leaves(self.small_trees, features))
+            if isinstance(self.model, GBTClassificationModel):
+                return summed.withColumn(into, sigmoid(2 * F.col(into)))
+            return summed.withColumn(into, clip(F.col(into) / self.small_trees.n_trees, 0.0, 1.0))
         vectors = examples.withColumn(_VECTOR, array_to_vector(features))
         return with_probability(self.model, vectors, into).drop(_VECTOR)
 
@@ -195,8 +207,7 @@ class Forest:
         task_rows = training.task_rows(_MIN_ROWS_PER_LEVEL)
         blocks, edges = binned(training.examples, training.counts.n_rows, self.bins, self.seed, task_rows)
         trees = grow_forest(blocks, roots, self.depth, self.bins, by_label)
-        spark, equal = training.examples.sparkSession, [1.0] * self.trees
-        return Classifier(_import_trees(spark, RandomForestRegressionModel, trees, edges, equal), training.names)
+        return _tree_classifier(training, RandomForestRegressionModel, trees, edges, [1.0] * self.trees)
 
 
 @dataclass(frozen=True)
@@ -226,8 +237,7 @@ class Boosting:
         task_rows = training.task_rows(_MIN_ROWS_PER_ROUND)
         blocks, edges = binned(training.examples, training.counts.n_rows, self.bins, self.seed, task_rows)
         trees = boost(blocks, roots, self.depth, self.rate, self.min_leaf_rows, self.bins, by_label)
-        spark, shrinkage = training.examples.sparkSession, tree_weights(self.rounds, self.rate)
-        return Classifier(_import_trees(spark, GBTClassificationModel, trees, edges, shrinkage), training.names)
+        return _tree_classifier(training, GBTClassificationModel, trees, edges, tree_weights(self.rounds, self.rate))
 
 
 Learner = Logistic | Forest | Boosting
@@ -272,6 +282,32 @@ def export_trees(spark: SparkSession, classifier: Classifier) -> TreeEnsemble:
     )
 
 
+def _tree_classifier(
+    training: TrainingSet, kind: type[Model], trees: Sequence[GrowingTree], edges: np.ndarray, weights: Sequence[float]
+) -> Classifier:
+    model = _import_trees(training.examples.sparkSession, kind, trees, edges, weights)
+    sizes = np.array([len(tree.feature) for tree in trees])
+    if sizes.mean() > _SMALL_TREE_NODES:
+        return Classifier(model, training.names)
+    roots = sizes.cumsum() - sizes
+    by_tree = [
+        (tree.feature, edges[tree.feature, tree.cut], root + tree.left, tree.sums[:, 0], weight * tree.means())
+        for tree, root, weight in zip(trees, roots, weights)
+    ]
+    feature, threshold, left, cover, value = map(np.concatenate, zip(*by_tree))
+    ensemble = TreeEnsemble(training.names, roots, feature, threshold, left, left + 1, cover, value)
+    return Classifier(model, training.names, small_trees=ensemble)
+
+
+def _summed_leaves(trees: TreeEnsemble, features: Column) -> Column:
+    @F.arrow_udf("double")
+    def summed_leaves(vectors: pa.Array) -> pa.Array:
+        # As in MLlib, NaN counts as above every threshold.
+        return pa.array(sum(trees.tree_outputs(np.fmin(to_matrix(vectors), np.inf))))
+
+    return summed_leaves.asNondeterministic()(features)
+
+
 def _import_trees(
     spark: SparkSession, kind: type[Model], trees: Sequence[GrowingTree], edges: np.ndarray, weights: Sequence[float]
 ) -> Model:
