@@ -43,7 +43,7 @@ _MIN_ROWS_PER_TASK = 2_500
 _MIN_ROWS_PER_SHORT_TASK = 20_000
 _MIN_ROWS_PER_LEVEL = 30_000
 _MIN_ROWS_PER_ROUND = 200_000
-_MAX_ROWS_PER_TASK = 500_000
+_MAX_ROWS_PER_TASK = 250_000
 _DEEPEST_TREE = 30
 _SMALL_TREE_NODES = 512
 

@@ -22,7 +22,7 @@ from cardlens.functions.vectors import to_matrix
 from cardlens.runtime import parallelism
 
 BLOCK_ROWS = 1 << 16
-MAX_ROWS_PER_TASK = 250_000
+MAX_ROWS_PER_TASK = 1_000_000
 
 _PIECE_ROWS = 1024
 _EDGE_SAMPLE_ROWS = 10_000
@@ -61,10 +61,18 @@ def binned(examples: DataFrame, n_rows: int, bins: int, seed: int, min_task_rows
             rows = np.frombuffer(b"".join(row.piece for row in some), layout)
             yield {name: np.ascontiguousarray(rows[name].T) for name in layout.names}
 
-    tasks = max(min(parallelism(examples), math.ceil(n_rows / min_task_rows)), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    tasks = _task_count(n_rows, min_task_rows, parallelism(examples))
     return drawn.mapInArrow(pack, "piece binary").repartition(tasks).rdd.mapPartitions(unpack), edges
 
 
+def _task_count(n_rows: int, min_task_rows: int, cores: int) -> int:
+    """Tasks of a bounded size. Every pass waits for its last task, so more than one wave comes in whole waves."""
+    needed = math.ceil(n_rows / MAX_ROWS_PER_TASK)
+    if needed > cores:
+        return math.ceil(needed / cores) * cores
+    return max(needed, min(cores, math.ceil(n_rows / min_task_rows)))
+
+
 def _edges(column: np.ndarray, bins: int) -> np.ndarray:
     """Midpoints between neighbouring values: all of them if they fit, else those at the quantiles."""
     values, counts = np.unique(column, return_counts=True)
